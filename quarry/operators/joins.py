@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.columns import prefix_columns
 
 # Largest number of rows a lookup may have to be shipped to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -24,9 +23,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
     small lookup and never scans a large table to the end.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def join_group_stats(df: DataFrame, stats: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -55,11 +57,15 @@ def join_zones(
     whose both zones are found; ``left`` keeps every trip with NULL fields
     where a zone is missing.
     """
-    z = broadcast_if_small(zone_lookup(zones, key).select(key, *fields))
-    pu = prefix_columns(z, "PU")
-    do = prefix_columns(z, "DO")
-    out = trips.join(pu, trips[pickup] == pu["PU" + key], how).drop("PU" + key)
-    return out.join(do, out[dropoff] == do["DO" + key], how).drop("DO" + key)
+    z = zone_lookup(zones, key).select(key, *fields)
+    small = fits_broadcast(z)
+    out = trips
+    for prefix, trip_key in (("PU", pickup), ("DO", dropoff)):
+        role_key = f"_{prefix}_key"
+        role = z.select(F.col(key).alias(role_key), *[F.col(f).alias(prefix + f) for f in fields])
+        role = F.broadcast(role) if small else role
+        out = out.join(role, out[trip_key] == role[role_key], how).drop(role_key)
+    return out
 
 
 def join_panel(a: DataFrame, b: DataFrame, on: Sequence[str] = ("state", "year")) -> DataFrame:
