@@ -87,5 +87,5 @@ def unpivot_years(
     return long.select(
         F.col(id),
         F.col("year").try_cast("int").alias("year"),
-        F.translate(F.col("_cell"), ",", "").try_cast("double").alias(value),
+        F.col("_cell").try_cast("double").alias(value),
     )
