@@ -58,3 +58,43 @@ def tree_summary(model: DecisionTreeClassificationModel, spark) -> DataFrame:
         [(int(model.depth), int(model.numNodes), int(model.numClasses), int(model.numFeatures))],
         "depth int, num_nodes int, num_classes int, num_features int",
     )
+
+
+# Most distinct predicted values a scorer accepts; predictions name classes,
+# so this bounds the class list brought to the driver.
+MAX_CLASSES = 10_000
+
+
+def score_predicted_values(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Score predictions given as class values rather than indexes.
+
+    Classes are indexed by falling label frequency, ties in text order; a
+    predicted value never seen among labels takes the next free index (in
+    text order). Returns n, accuracy, error and the index correlation.
+    """
+    from pyspark.ml.feature import StringIndexer
+
+    labels = list(StringIndexer(inputCol=label, outputCol="_li", stringOrderType="frequencyDesc").fit(df).labels)
+    predicted = (
+        df.select(F.col(prediction).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
+        .limit(MAX_CLASSES + 1).collect()
+    )
+    if len(predicted) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct predicted values")
+    known = set(labels)
+    classes = labels + sorted(r["v"] for r in predicted if r["v"] not in known)
+    codes = df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(classes)], "_v string, _i int")
+    codes = F.broadcast(codes)
+    lab = codes.select(F.col("_v").alias("_lv"), F.col("_i").alias("label_index"))
+    pre = codes.select(F.col("_v").alias("_pv"), F.col("_i").alias("prediction_index"))
+    indexed = (
+        df.join(lab, F.col(label).cast("string") == F.col("_lv"), "left")
+        .join(pre, F.col(prediction).cast("string") == F.col("_pv"), "left")
+    )
+    hit = (F.col(label) == F.col(prediction)).cast("double")
+    return indexed.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(hit).alias("accuracy"),
+        (F.lit(1.0) - F.avg(hit)).alias("error"),
+        pearson(F.col("prediction_index").cast("double"), F.col("label_index").cast("double")).alias("r"),
+    )

@@ -83,6 +83,12 @@ HOUSE_PRICE_SCHEMA = T.StructType(
 )
 
 
+# An unquoted empty field is NULL while a quoted empty field ("") is empty
+# text, so both survive a round trip through CSV. The marker below is what
+# the parser reports for an unquoted empty field.
+EMPTY_IS_NULL = {"nullValue": "\\N", "emptyValue": ""}
+
+
 def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -116,6 +122,7 @@ def csv_scan_typed(
         .option("header", True)
         .option("enforceSchema", not check_header)
         .option("mode", "PERMISSIVE")
+        .options(**EMPTY_IS_NULL)
         .csv(_paths(paths))
     )
     if with_source:
