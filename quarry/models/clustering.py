@@ -8,6 +8,7 @@ any table against centres stays inside generated JVM code.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -78,19 +79,25 @@ def kmeans_elbow(
     features: str = "features",
     seed: int = 1,
     max_iter: int = 20,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Cost on ``score_rows`` of a k-means fitted on ``fit_rows``, per k.
 
-    The fits run one after another on the cached fit sample; all costs are
-    then computed in a single pass over the score rows.
+    The fits share the cached fit sample and run ``parallelism`` at a time;
+    all costs are then computed in a single pass over the score rows.
     """
     fit_rows = fit_rows.persist()
+
+    def fit(k: int) -> list[list[float]]:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features).fit(fit_rows)
+        return [list(map(float, c)) for c in model.clusterCenters()]
+
     try:
-        centers = {
-            k: [list(map(float, c)) for c in KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features).fit(fit_rows).clusterCenters()]
-            for k in ks
-        }
         n_fit = fit_rows.count()
+        # The fits are independent: submitting them from a few threads lets
+        # Spark run their small jobs side by side instead of one at a time.
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            centers = dict(zip(ks, pool.map(fit, ks)))
     finally:
         fit_rows.unpersist()
     one = score_rows.agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.filters import drop_incomplete
-from quarry.operators.joins import broadcast_if_small
+from quarry.operators.joins import fits_broadcast
 from quarry.workspace import shared_dir
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -144,6 +144,10 @@ def cumulative_counts(
     and the per-range totals (a table of groups × buckets rows) supply the
     offsets. Equal values always share a range, so ties stay together.
     """
+    shared_dir(counts.sparkSession)
+    # The cut points, the banding and the band totals all read the counts;
+    # writing them once keeps the source from being scanned three times.
+    counts = counts.checkpoint()
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(group).agg(F.percentile_approx(value, probs, 10_000).alias("_cuts"))
     bucket = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value)))
@@ -263,9 +267,11 @@ def corr_matrix_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     shared_dir(df.sparkSession)
     # Written once to the checkpoint folder: every column's join reads it.
     ranks = average_ranks(complete, cols).checkpoint()
+    # One count of the written rank table decides for every column.
+    small = fits_broadcast(ranks)
     ranked = complete
     for c in cols:
         table = ranks.where(F.col("column") == c).select(F.col("value").alias(c), F.col("rank").alias(f"_rank_{c}"))
-        ranked = ranked.join(broadcast_if_small(table), c)
+        ranked = ranked.join(F.broadcast(table) if small else table, c)
     renamed = ranked.select(*[F.col(f"_rank_{c}").alias(c) for c in cols])
     return corr_matrix_pearson(renamed, cols)
