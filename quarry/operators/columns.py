@@ -87,9 +87,11 @@ def add_row_id(
     values joined. Otherwise identical rows are counted once (partial
     aggregation collapses copies before the shuffle) and expanded back into
     numbered copies; the id is a SHA-256 of the row's values and its copy
-    number. Large groups of copies are cut into chunks that are spread over
-    tasks before expansion, so one hot group never lands in one task. The
-    result is the same multiset of rows on any partitioning or row order.
+    number. Every group is cut into chunks of at most ``chunk`` copies and
+    the chunk rows (one per distinct row for all but hot groups) are spread
+    over tasks before expansion, so one hot group never lands in one task.
+    The source is read once; the result is the same multiset of rows on any
+    partitioning or row order.
     """
     if keys:
         return df.withColumn(name, F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))

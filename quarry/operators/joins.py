@@ -32,9 +32,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def join_group_stats(df: DataFrame, stats: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Attach each group's statistics to its rows (inner join on ``key``)."""
+    """Attach each group's statistics to its rows (inner join on ``key``).
+
+    ``stats`` is usually an aggregate of ``df`` itself, so its size is only
+    known once computed: adaptive execution measures the finished aggregate
+    and broadcasts it when small, instead of a count that would compute it
+    twice. A large one joins by shuffle, with skewed keys split.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.join(broadcast_if_small(stats), keys, "inner")
+    return df.join(stats, keys, "inner")
 
 
 def zone_lookup(zones: DataFrame, key: str = "LocationID") -> DataFrame:

@@ -48,8 +48,12 @@ def tagged_quotes(quotes: DataFrame) -> DataFrame:
 def current_quotes(quotes: DataFrame, cluster_by_ticker: bool = False) -> DataFrame:
     """One row per (ticker, timestamp): the latest download's values.
 
-    With ``cluster_by_ticker`` the rows are hash-partitioned by ticker before
-    merging, so a following per-ticker window reuses that single shuffle.
+    By default the merge aggregates map-side first, so repeated rows and
+    repeated downloads collapse before any shuffle and a following
+    per-ticker window only receives one row per trading day. With
+    ``cluster_by_ticker`` rows are instead hash-partitioned by ticker before
+    merging, saving the second shuffle when the input holds few copies but
+    sending every raw row of a ticker to one task.
     """
     tagged = tagged_quotes(quotes)
     if cluster_by_ticker:
@@ -70,17 +74,19 @@ def price_anomalies(spark: SparkSession, base_dir: str, n: int = 14, k: float =
     """Trading days whose ``n``-row forward change in open lies more than
     ``k`` sample standard deviations from the symbol's mean change.
 
-    Plan: one shuffle by ticker; the merge to current quotes, the lead, and
-    the per-ticker mean and stddev all run on that partitioning.
+    Plan: the merge to current quotes combines copies map-side and shuffles
+    by (ticker, day); one more shuffle by ticker then carries at most one
+    row per trading day into the window, where the lead and the ticker's
+    mean and stddev share one sort (no aggregate-and-self-join).
     """
-    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir), cluster_by_ticker=True))
+    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir)))
     return flag_change_anomalies(clean, "ticker", "timestamp", "open", n, k).select(*ANOMALY_OUTPUT)
 
 
 def change_mean_stddev(spark: SparkSession, base_dir: str, n: int = 14, k: float = 3.0) -> DataFrame:
     """Per ticker: number, mean and sample stddev of the forward change in
     open, with the ``mean ± k·stddev`` limits."""
-    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir), cluster_by_ticker=True))
+    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir)))
     changed = series_change(clean, "ticker", "timestamp", "open", n, "forward")
     stats = group_measures(
         changed.where(F.col("change").isNotNull()),
@@ -99,7 +105,7 @@ def change_mean_stddev(spark: SparkSession, base_dir: str, n: int = 14, k: float
 
 def change_limits_per_row(spark: SparkSession, base_dir: str, n: int = 14, k: float = 3.0) -> DataFrame:
     """Every current quote row with its change and its ticker's limits."""
-    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir), cluster_by_ticker=True))
+    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir)))
     return change_limits(series_change(clean, "ticker", "timestamp", "open", n, "forward"), "ticker", "change", k)
 
 
@@ -108,7 +114,7 @@ def change_limits_per_row(spark: SparkSession, base_dir: str, n: int = 14, k: fl
 def price_features(spark: SparkSession, base_dir: str, as_of: dt.date = FEATURES_AS_OF, n: int = 14) -> DataFrame:
     """Model-ready quotes: ticker, calendar parts, age in days as of
     ``as_of``, the open ``n`` rows later and the change to it."""
-    cur = current_quotes(_quotes(spark, base_dir), cluster_by_ticker=True)
+    cur = current_quotes(_quotes(spark, base_dir))
     cur = cur.where(F.col("timestamp").isNotNull() & F.col("open").isNotNull())
     parts = date_parts("timestamp")
     changed = series_change(cur, "ticker", "timestamp", "open", n, "forward", shifted_name="open_later")
@@ -125,7 +131,7 @@ def price_features(spark: SparkSession, base_dir: str, as_of: dt.date = FEATURES
 
 def series_lag(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
     """Per ticker, the open ``n`` rows later and earlier, and both changes."""
-    cur = current_quotes(_quotes(spark, base_dir), cluster_by_ticker=True).where(F.col("timestamp").isNotNull())
+    cur = current_quotes(_quotes(spark, base_dir)).where(F.col("timestamp").isNotNull())
     fwd = series_change(cur, "ticker", "timestamp", "open", n, "forward", "open_forward", "change_forward")
     both = series_change(fwd, "ticker", "timestamp", "open", n, "backward", "open_backward", "change_backward")
     return both.select("ticker", "timestamp", "open", "open_forward", "change_forward", "open_backward", "change_backward")

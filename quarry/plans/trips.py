@@ -228,13 +228,12 @@ def trips_with_zones(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_pickup_boroughs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct boroughs of trip pickups found in the zone lookup.
 
-    Boroughs are first reduced to the lookup's distinct zone ids seen in
-    trips (a semi join against the small lookup), so no trip row is shuffled.
+    Trips are first reduced map-side to their distinct pickup zone ids, so
+    only one row per zone and task is shuffled, however skewed the zones.
     """
     zones = zone_lookup(_zones(spark, base_dir)).select("LocationID", "Borough")
-    trips = _trips(spark, base_dir).select(F.col("PULocationID").alias("LocationID"))
-    seen = zones.join(trips, "LocationID", "left_semi")
-    return seen.select("Borough").distinct()
+    seen = _trips(spark, base_dir).select(F.col("PULocationID").alias("LocationID")).distinct()
+    return seen.join(broadcast_if_small(zones), "LocationID").select("Borough").distinct()
 
 
 # ---------------------------------------------------------------- profiles
