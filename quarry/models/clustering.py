@@ -25,7 +25,8 @@ def kmeans_assign(
     prediction: str = "cluster",
 ) -> tuple[KMeansModel, DataFrame]:
     """Fit Euclidean k-means and label every row (its columns carried)."""
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol=prediction).fit(df)
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol=prediction)
+    model = km.fit(df)
     return model, model.transform(df)
 
 

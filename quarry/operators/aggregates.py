@@ -250,10 +250,25 @@ def _matrix_rows(one: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def corr_matrix_pearson(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """All ordered pairs of Pearson correlations over rows complete in ``cols``,
-    from one aggregation; rows ``(col_a, col_b, r)``."""
+    from one aggregation; rows ``(col_a, col_b, r)``.
+
+    Over complete rows the correlation is ``covar_pop(a, b) /
+    sqrt(var_pop(a)·var_pop(b))``, so one variance per column and one
+    covariance per pair suffice (both kept in numerically stable running
+    form); a constant column gives NULL.
+    """
     complete = drop_incomplete(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    aggs = [pearson(a, b).alias(f"r__{i}__{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j]
-    return _matrix_rows(complete.agg(*aggs), cols)
+    variances = [F.var_pop(c).alias(f"v__{i}") for i, c in enumerate(cols)]
+    covariances = [
+        F.covar_pop(a, b).alias(f"c__{i}__{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j
+    ]
+    moments = complete.agg(*variances, *covariances)
+    rs = []
+    for i in range(len(cols)):
+        for j in range(i, len(cols)):
+            num = F.col(f"v__{i}") if i == j else F.col(f"c__{i}__{j}")
+            rs.append(F.try_divide(num, F.sqrt(F.col(f"v__{i}") * F.col(f"v__{j}"))).alias(f"r__{i}__{j}"))
+    return _matrix_rows(moments.select(*rs), cols)
 
 
 def corr_matrix_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
