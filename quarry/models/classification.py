@@ -34,8 +34,14 @@ def tree_classify(
         seed=seed,
     )
     model = tree.fit(train)
+    return predict_classes(model, test, labels)
+
+
+def predict_classes(model, rows: DataFrame, labels: list[str]):
+    """Predictions of a fitted classifier with the class value restored
+    from its index as ``predicted_value``."""
     restore = IndexToString(inputCol="prediction", outputCol="predicted_value", labels=labels)
-    return model, restore.transform(model.transform(test))
+    return model, restore.transform(model.transform(rows))
 
 
 def classification_score(

@@ -4,7 +4,9 @@ fitted stage chains."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler, VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -39,6 +41,18 @@ def assemble_features(
     return VectorAssembler(inputCols=list(cols), outputCol=features).transform(cast)
 
 
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` persisted (memory, spilling to disk) while a fit and its
+    scores read it several times; released on exit. Lost blocks are
+    recomputed from the lineage, so executors may come and go."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def features_as_array(df: DataFrame, features: str = "features") -> DataFrame:
     """The vector column as ``array<double>`` for tables and files."""
     return df.withColumn(features, vector_to_array(F.col(features)))

@@ -13,11 +13,19 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.models.classification import classification_score, tree_classify as fit_tree, tree_summary as tree_row
+from quarry.models.classification import classification_score, predict_classes as fit_tree_predict
+from quarry.models.classification import tree_classify as fit_tree, tree_summary as tree_row
 from quarry.models.clustering import assigned_distance, kmeans_assign, kmeans_centers as center_rows
 from quarry.models.clustering import kmeans_elbow as elbow_curve
 from quarry.functions.measures import keyed_uniform
-from quarry.models.features import assemble_features, features_as_array, feature_pipeline, index_features, index_labels
+from quarry.models.features import (
+    assemble_features,
+    cached,
+    feature_pipeline,
+    features_as_array,
+    index_features,
+    index_labels,
+)
 from quarry.models.regression import (
     glm_coefficient_tests as coefficient_tests,
     glm_coefficients,
@@ -61,11 +69,23 @@ def fare_table(spark: SparkSession, base_dir: str, keep=("source_file", "tpep_pi
 
 def fare_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Keyed 90/10 train/test split of the complete fare rows."""
-    table = assemble_features(_trips(spark, base_dir), FARE_FEATURES, FARE_LABEL, keep=TRIP_KEY)
-    tagged = random_split(table, [0.9, 0.1], SPLIT_SEED, TRIP_KEY, names=["train", "test"])
+    tagged = fare_tagged(spark, base_dir)
     return tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
 
 
+def fare_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete fare rows tagged ``train`` or ``test`` by a keyed draw."""
+    table = assemble_features(_trips(spark, base_dir), FARE_FEATURES, FARE_LABEL, keep=TRIP_KEY)
+    return random_split(table, [0.9, 0.1], SPLIT_SEED, TRIP_KEY, names=["train", "test"]).select(
+        "split", "features", "label"
+    )
+
+
+def _one_row(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A one-row result computed now, so cached inputs can be released."""
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
 def assemble_trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fare model table: ``label`` and the unscaled predictor array."""
     return features_as_array(fare_table(spark, base_dir, keep=())).select("label", "features")
@@ -73,17 +93,20 @@ def assemble_trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def glm_ridge_fit(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """Coefficients of the ridge-penalised fare model, intercept last."""
-    return glm_coefficients(spark, glm_fit(fare_table(spark, base_dir), reg=reg), FARE_FEATURES)
+    with cached(fare_table(spark, base_dir, keep=())) as table:
+        return glm_coefficients(spark, glm_fit(table, reg=reg), FARE_FEATURES)
 
 
 def glm_coefficient_tests(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """Standard error, t and p of each term of the penalised fare model."""
-    return coefficient_tests(spark, glm_fit(fare_table(spark, base_dir), reg=reg), FARE_FEATURES)
+    with cached(fare_table(spark, base_dir, keep=())) as table:
+        return coefficient_tests(spark, glm_fit(table, reg=reg), FARE_FEATURES)
 
 
 def glm_fit_summary(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """Dispersion, deviances, degrees of freedom and AIC of the fare model."""
-    return fit_summary(spark, glm_fit(fare_table(spark, base_dir), reg=reg))
+    with cached(fare_table(spark, base_dir, keep=())) as table:
+        return fit_summary(spark, glm_fit(table, reg=reg))
 
 
 def glm_residuals(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
@@ -96,31 +119,35 @@ def glm_residuals(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> Dat
 def glm_tune(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation RMSE of four (penalty, intercept) settings on the train
     split, the lowest marked chosen."""
-    train, _ = fare_split(spark, base_dir)
-    return tune(train)[1]
+    with cached(fare_tagged(spark, base_dir)) as tagged:
+        return tune(tagged.where(F.col("split") == "train"))[1]
 
 
 def regression_score(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """The ridge fare model fitted on train and scored on test rows."""
-    train, test = fare_split(spark, base_dir)
-    return score(glm_fit(train, reg=reg), test)
+    with cached(fare_tagged(spark, base_dir)) as tagged:
+        model = glm_fit(tagged.where(F.col("split") == "train"), reg=reg)
+        return _one_row(spark, score(model, tagged.where(F.col("split") == "test")))
 
 
 def fare_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tune on train, refit the best setting on all train rows, and score
-    on held-out test rows."""
-    train, test = fare_split(spark, base_dir)
-    tuned, _ = tune(train)
-    best = tuned.bestModel
-    n_train = train.count()
-    return score(best, test).select(
-        F.lit(float(best.getRegParam())).alias("reg_param"),
-        F.lit(bool(best.getFitIntercept())).alias("fit_intercept"),
-        F.lit(n_train).cast("long").alias("n_train"),
-        "n_test",
-        "rmse",
-        "r",
-    )
+    on held-out test rows. The split model table is kept cached while the
+    four tuning fits, the refit and the scoring read it."""
+    with cached(fare_tagged(spark, base_dir)) as tagged:
+        train = tagged.where(F.col("split") == "train")
+        tuned, _ = tune(train)
+        best = tuned.bestModel
+        n_train = train.count()
+        scored = score(best, tagged.where(F.col("split") == "test")).select(
+            F.lit(float(best.getRegParam())).alias("reg_param"),
+            F.lit(bool(best.getFitIntercept())).alias("fit_intercept"),
+            F.lit(n_train).cast("long").alias("n_train"),
+            "n_test",
+            "rmse",
+            "r",
+        )
+        return _one_row(spark, scored)
 
 
 # ---------------------------------------------------------------- classification
@@ -133,16 +160,25 @@ def rate_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return VectorAssembler(inputCols=RATE_FEATURES, outputCol="raw_features").transform(table)
 
 
-def _rate_model_inputs(spark: SparkSession, base_dir: str):
-    """Indexers fitted on all complete rows (so no class is unseen), then
-    the keyed 70/30 split."""
-    table = rate_table(spark, base_dir)
+def _rate_indexers(table: DataFrame):
+    """Label and category indexers fitted on all complete rows, so no class
+    is unseen after the split; with their tables."""
     label_model, label_table = index_labels(table, RATE_LABEL)
     feature_model, feature_table = index_features(table, RATE_FEATURES)
+    return label_model, label_table, feature_model, feature_table
+
+
+def _rate_split(table: DataFrame, label_model, feature_model) -> tuple[DataFrame, DataFrame]:
+    """Indexed rows split 70/30 by a keyed draw."""
     indexed = feature_model.transform(label_model.transform(table))
     tagged = random_split(indexed, [0.7, 0.3], SPLIT_SEED, TRIP_KEY, names=["train", "test"])
-    train = tagged.where(F.col("split") == "train")
-    test = tagged.where(F.col("split") == "test")
+    return tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
+
+
+def _rate_model_inputs(spark: SparkSession, base_dir: str):
+    table = rate_table(spark, base_dir)
+    label_model, label_table, feature_model, feature_table = _rate_indexers(table)
+    train, test = _rate_split(table, label_model, feature_model)
     return label_model, label_table, feature_table, train, test
 
 
@@ -158,9 +194,13 @@ def index_categorical_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fit_rate_tree(spark: SparkSession, base_dir: str):
-    label_model, _, _, train, test = _rate_model_inputs(spark, base_dir)
-    model, predictions = fit_tree(train, test, list(label_model.labels))
-    return model, predictions
+    """The tree fitted on cached rows, and its lazy held-out predictions."""
+    with cached(rate_table(spark, base_dir)) as table:
+        label_model, _, feature_model, _ = _rate_indexers(table)
+        train, _ = _rate_split(table, label_model, feature_model)
+        model, _ = fit_tree(train, train.limit(0), list(label_model.labels))
+    _, test = _rate_split(rate_table(spark, base_dir), label_model, feature_model)
+    return fit_tree_predict(model, test, list(label_model.labels))
 
 
 def tree_classify(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,16 +223,19 @@ def tree_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rate_code_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy, error and class-index correlation of the tree."""
-    model, predictions = _fit_rate_tree(spark, base_dir)
-    scores = classification_score(predictions, "label_index", "prediction")
-    return scores.select(
-        "accuracy",
-        "error",
-        "r",
-        F.lit(int(model.depth)).alias("depth"),
-        F.lit(int(model.numNodes)).alias("num_nodes"),
-        F.col("n").alias("n_test"),
-    )
+    with cached(rate_table(spark, base_dir)) as table:
+        label_model, _, feature_model, _ = _rate_indexers(table)
+        train, test = _rate_split(table, label_model, feature_model)
+        model, predictions = fit_tree(train, test, list(label_model.labels))
+        scores = classification_score(predictions, "label_index", "prediction").select(
+            "accuracy",
+            "error",
+            "r",
+            F.lit(int(model.depth)).alias("depth"),
+            F.lit(int(model.numNodes)).alias("num_nodes"),
+            F.col("n").alias("n_test"),
+        )
+        return _one_row(spark, scores)
 
 
 # ---------------------------------------------------------------- clustering
