@@ -29,14 +29,18 @@ def parse_currency(c: Column | str) -> Column:
     return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("double"))
 
 
-def parse_timestamp(c: Column | str) -> Column:
-    """Wall-clock ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``.
+def parse_timestamp(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Wall-clock text to a timestamp; NULL for text that does not parse.
 
-    Zone-less, so a 02:30 text inside a daylight-saving gap stays 02:30.
-    Other layouts and impossible dates (2019-02-30) give NULL.
+    The default ``yyyy-MM-dd HH:mm:ss`` layout gives a zone-less
+    ``timestamp_ntz``, so a 02:30 text inside a daylight-saving gap stays
+    02:30; other layouts and impossible dates (2019-02-30) give NULL. Any
+    other ``fmt`` is parsed with ``try_to_timestamp`` in the session zone.
     """
     text = _col(c)
-    return F.when(text.rlike(WALL_CLOCK_PATTERN), text.try_cast("timestamp_ntz"))
+    if fmt == "yyyy-MM-dd HH:mm:ss":
+        return F.when(text.rlike(WALL_CLOCK_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.try_to_timestamp(text, F.lit(fmt))
 
 
 def parse_date(c: Column | str) -> Column:
@@ -44,6 +48,11 @@ def parse_date(c: Column | str) -> Column:
     return _col(c).try_cast("date")
 
 
+def lower_key(c: Column | str) -> Column:
+    """A join key in lower case, e.g. region names against map outlines."""
+    return F.lower(_col(c))
+
+
 def year_from_label(c: Column | str) -> Column:
     """A heading's first four characters as a year, e.g. ``'2017 (40)'``."""
     return F.substring(_col(c), 1, 4).try_cast("int")

@@ -78,14 +78,18 @@ def summary_stats(
     df: DataFrame,
     cols: Sequence[str] | None = None,
     accuracy: int = 10_000,
+    exact: bool = False,
 ) -> DataFrame:
     """Typed summary, one row per column, from a single pass.
 
     count, mean, sample stddev, min, approximate quartiles and max over the
     column's non-NULL values. Quartiles come from ``percentile_approx`` with
-    rank error at most ``1/accuracy`` of the count, mergeable across tasks.
+    rank error at most ``1/accuracy`` of the count, mergeable across tasks;
+    with ``exact`` they are discrete quantiles (:func:`exact_summary`).
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
+    if exact:
+        return exact_summary(df, cols)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")

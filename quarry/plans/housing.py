@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.measures import index_ratio
+from quarry.functions.parsing import lower_key
 from quarry.operators.filters import filter_period
 from quarry.operators.joins import broadcast_if_small, join_map_regions, join_panel, lookup_recode
 from quarry.operators.reshape import clean_wide_sheet, unpivot_years
@@ -99,7 +100,7 @@ def affordability_map(spark: SparkSession, base_dir: str, year: int = MAP_YEAR)
     multiplied by years and regions without data keep NULL measures.
     """
     panel = affordability_panel(spark, base_dir).where(F.col("year") == year)
-    one_year = panel.select(F.lower("state").alias("region"), "II", "HPI89", "ratio")
+    one_year = panel.select(lower_key("state").alias("region"), "II", "HPI89", "ratio")
     vertices = read_table(spark, base_dir, "map_vertices")
     return join_map_regions(vertices, one_year).select(
         "order", "long", "lat", "group", "region", "II", "HPI89", "ratio"

@@ -52,6 +52,28 @@ TRIP_LANDED_COLUMNS = [
 ]
 
 
+def lake_ingest(
+    spark: SparkSession,
+    src: str | Sequence[str],
+    dst: str,
+    schema,
+    partition_by: Sequence[str] = (),
+    derive=None,
+) -> DataFrame:
+    """Land a folder of raw headed CSV files as Parquet, keeping each row's
+    source file.
+
+    Reads with ``schema`` (header checked), adds ``source_file``, applies
+    ``derive`` (a function of the DataFrame, e.g. columns from the file
+    name) and writes partitioned by ``partition_by`` with dynamic partition
+    overwrite, so a re-run after a failure rewrites the same partitions.
+    """
+    raw = csv_scan_typed(spark, src, schema, check_header=True, with_source=True)
+    out = derive(raw) if derive is not None else raw
+    write_parquet(out, dst, list(partition_by))
+    return spark.read.parquet(dst)
+
+
 def typed_quotes(spark: SparkSession, paths: str | Sequence[str], check_header: bool = True) -> DataFrame:
     """Quote files read with the nine-column schema, tagged with ticker and
     download day from each file's path."""
