@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,14 +56,18 @@ def filter_in_list(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     return df.where(F.col(col).isin(list(values)))
 
 
-def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL, or a NaN in a floating column, among ``subset``
-    (all columns when omitted)."""
-    cols = list(subset) if subset is not None else df.columns
+def complete_condition(df: DataFrame, cols: Sequence[str]) -> Column:
+    """True when none of ``cols`` is NULL, nor NaN in a floating column."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
         if isinstance(types.get(c), (T.DoubleType, T.FloatType)):
             cond = cond & ~F.isnan(F.col(c))
-    return df.where(cond)
+    return cond
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a NULL, or a NaN in a floating column, among ``subset``
+    (all columns when omitted)."""
+    return df.where(complete_condition(df, list(subset) if subset is not None else df.columns))

@@ -56,12 +56,14 @@ def join_zones(
     dropoff: str = "DOLocationID",
     key: str = "LocationID",
     fields: Sequence[str] = ("Borough", "Zone"),
+    found: str | None = None,
 ) -> DataFrame:
     """Attach pickup and drop-off fields of one zone lookup, used in two roles.
 
     The lookup's text key is compared as an integer. ``inner`` keeps trips
     whose both zones are found; ``left`` keeps every trip with NULL fields
-    where a zone is missing.
+    where a zone is missing, and ``found`` names a column telling whether
+    both zones were found.
     """
     z = zone_lookup(zones, key).select(key, *fields)
     small = fits_broadcast(z)
@@ -70,8 +72,10 @@ def join_zones(
         role_key = f"_{prefix}_key"
         role = z.select(F.col(key).alias(role_key), *[F.col(f).alias(prefix + f) for f in fields])
         role = F.broadcast(role) if small else role
-        out = out.join(role, out[trip_key] == role[role_key], how).drop(role_key)
-    return out
+        out = out.join(role, out[trip_key] == role[role_key], how)
+    if found:
+        out = out.withColumn(found, F.col("_PU_key").isNotNull() & F.col("_DO_key").isNotNull())
+    return out.drop("_PU_key", "_DO_key")
 
 
 def join_panel(a: DataFrame, b: DataFrame, on: Sequence[str] = ("state", "year")) -> DataFrame:

@@ -18,7 +18,7 @@ from quarry.functions.parsing import parse_currency as currency, parse_timestamp
 from quarry.functions.paths import file_month_from_path
 from quarry.operators.aggregates import corr_matrix_pearson, corr_matrix_spearman, corr_pair, exact_summary, summary_stats
 from quarry.operators.columns import add_row_id
-from quarry.operators.filters import drop_incomplete, filter_high_fare as keep_high_fare, filter_long_trip as keep_long_trip
+from quarry.operators.filters import complete_condition, filter_high_fare as keep_high_fare, filter_long_trip as keep_long_trip
 from quarry.operators.joins import broadcast_if_small, join_zones, zone_lookup
 from quarry.operators.sampling import head_rows, random_split, rebalance, sample_fraction
 from quarry.sources.csv import TRIP_SCHEMA
@@ -161,17 +161,24 @@ def _ddl(df: DataFrame) -> str:
 
 def trip_screen_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suspect trips, high fares and long distances, each exported as one
-    headerless CSV file; returns the exported rows tagged by screen."""
+    headerless CSV file; returns the exported rows tagged by screen.
+
+    One scan: each row carries the screens it fails, and one write puts
+    every screen in its own folder as a single part file.
+    """
     trips = _trips(spark, base_dir).select(*EXPORT_VIEW)
-    screens = {"high_fare": keep_high_fare(trips), "long_trip": keep_long_trip(trips)}
-    out = None
-    folder = run_dir(spark, "trip-screens")
-    for name, rows in screens.items():
-        path = csv_sink(rows, f"{folder}/{name}")
-        back = spark.read.schema(_ddl(rows)).csv(path, header=False)
-        back = back.select(F.lit(name).alias("screen"), *EXPORT_VIEW[:2], *EXPORT_VIEW[2:])
-        out = back if out is None else out.unionByName(back)
-    return out.select(
+    fare, dist = F.col("fare_amount"), F.col("trip_distance")
+    screens = F.filter(
+        F.array(
+            F.when((fare >= 1000) & ~F.isnan(fare), F.lit("high_fare")),
+            F.when((dist > 100) & ~F.isnan(dist), F.lit("long_trip")),
+        ),
+        lambda v: v.isNotNull(),
+    )
+    flagged = trips.select(F.explode(screens).alias("screen"), *EXPORT_VIEW)
+    path = csv_sink(flagged, run_dir(spark, "trip-screens"), per_group="screen")
+    back = spark.read.schema(_ddl(trips) + ", screen string").csv(path, header=False)
+    return back.select(
         "screen", "source_file", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance",
         "fare_amount", "total_amount",
     )
@@ -194,11 +201,14 @@ DROP_SUBSET = ["trip_distance", "total_amount", "passenger_count", "tpep_pickup_
 
 def drop_incomplete_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips kept when complete in every column (``all``) or in four chosen
-    ones (``subset``)."""
+    ones (``subset``). One pass: each row carries the variants it passes."""
     trips = _trips(spark, base_dir).select(*TRIP_COLUMNS)
-    every = drop_incomplete(trips).select(F.lit("all").alias("variant"), *DROP_VIEW)
-    some = drop_incomplete(trips, DROP_SUBSET).select(F.lit("subset").alias("variant"), *DROP_VIEW)
-    return every.unionByName(some)
+    every = complete_condition(trips, TRIP_COLUMNS)
+    some = complete_condition(trips, DROP_SUBSET)
+    variants = F.filter(
+        F.array(F.when(every, F.lit("all")), F.when(some, F.lit("subset"))), lambda v: v.isNotNull()
+    )
+    return trips.select(F.explode(variants).alias("variant"), *DROP_VIEW)
 
 
 def add_trip_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,16 +223,17 @@ ZONE_VIEW = ["source_file", "tpep_pickup_datetime", "PULocationID", "DOLocationI
 
 
 def trips_with_zones(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pickup and drop-off borough and zone on each trip, inner and left."""
+    """Pickup and drop-off borough and zone on each trip, inner and left.
+
+    One left join serves both variants: every row is a ``left`` row, and
+    rows whose two zones were found are also ``inner`` rows.
+    """
     trips = _trips(spark, base_dir).select(*ZONE_VIEW)
-    zones = _zones(spark, base_dir)
-    out = None
-    for how in ("inner", "left"):
-        joined = join_zones(trips, zones, how).select(
-            F.lit(how).alias("variant"), *ZONE_VIEW, "PUBorough", "PUZone", "DOBorough", "DOZone"
-        )
-        out = joined if out is None else out.unionByName(joined)
-    return out
+    joined = join_zones(trips, _zones(spark, base_dir), "left", found="_found")
+    variants = F.when(F.col("_found"), F.array(F.lit("inner"), F.lit("left"))).otherwise(F.array(F.lit("left")))
+    return joined.select(
+        F.explode(variants).alias("variant"), *ZONE_VIEW, "PUBorough", "PUZone", "DOBorough", "DOZone"
+    )
 
 
 def distinct_pickup_boroughs(spark: SparkSession, base_dir: str) -> DataFrame:

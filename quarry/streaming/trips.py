@@ -8,7 +8,7 @@ twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_timestamp
@@ -51,13 +51,12 @@ def _write_updates(batch: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final counts: for each key, the row of the latest batch that updated it."""
+    """Final counts: for each key, the row of the latest batch that updated it
+    (a ``max_by`` aggregate, combined map-side)."""
     updates = spark.read.parquet(out_dir)
-    latest = Window.partitionBy("PULocationID", "window_start")
-    return (
-        updates.withColumn("_last", F.max("batch").over(latest))
-        .where(F.col("batch") == F.col("_last"))
-        .select("PULocationID", "window_start", "trips", "fare_sum")
+    latest = F.max_by(F.struct("trips", "fare_sum"), F.col("batch")).alias("_last")
+    return updates.groupBy("PULocationID", "window_start").agg(latest).select(
+        "PULocationID", "window_start", "_last.trips", "_last.fare_sum"
     )
 
 
