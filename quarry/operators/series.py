@@ -113,6 +113,27 @@ def flag_change_anomalies(
     )
 
 
+def split_adjusted(
+    df: DataFrame,
+    key: str | Sequence[str],
+    time: str | Sequence[str],
+    col: str = "open",
+    coefficient: str = "split_coefficient",
+    name: str | None = None,
+) -> DataFrame:
+    """``col`` divided by the product of the split coefficients of all
+    later rows of the key, so prices before a split compare with prices
+    after it (a split on day s divides prices from s on).
+
+    A NULL or non-positive coefficient counts as no split. The product runs
+    over a following-rows frame of the same per-key window the lag uses.
+    """
+    later = Window.partitionBy(*_keys(key)).orderBy(*_order(time)).rowsBetween(1, Window.unboundedFollowing)
+    c = F.col(coefficient)
+    factor = F.coalesce(F.product(F.when(c > 0, c).otherwise(F.lit(1.0))).over(later), F.lit(1.0))
+    return df.withColumn(name or f"adjusted_{col}", F.col(col) / factor)
+
+
 def rebase_to_first(
     df: DataFrame,
     key: str | Sequence[str],

@@ -22,7 +22,7 @@ from quarry.operators.aggregates import group_measures
 from quarry.operators.filters import drop_incomplete, filter_low_price, filter_up_days as keep_up_days
 from quarry.operators.joins import join_group_stats as attach_group_stats
 from quarry.operators.merge import latest_per_key
-from quarry.operators.series import change_limits, flag_change_anomalies, series_change
+from quarry.operators.series import change_limits, flag_change_anomalies, series_change, split_adjusted
 from quarry.sources.csv import QUOTE_SCHEMA
 from quarry.sources.manifest import symbol_manifest as manifest_rows
 from quarry.sources.sinks import csv_sink
@@ -83,6 +83,26 @@ def price_anomalies(spark: SparkSession, base_dir: str, n: int = 14, k: float =
     return flag_change_anomalies(clean, "ticker", "timestamp", "open", n, k).select(*ANOMALY_OUTPUT)
 
 
+SPLIT_ANOMALY_OUTPUT = [
+    "ticker", "timestamp", "open", "adjusted_open", "open_later", "change", "mean", "stddev", "lower", "upper",
+]
+
+
+def split_adjusted_anomalies(spark: SparkSession, base_dir: str, n: int = 14, k: float = 3.0) -> DataFrame:
+    """The 3-sigma change anomalies on split-adjusted open.
+
+    A share split moves the raw open by its coefficient (a 2:1 split halves
+    it), which the raw detector reports as an anomaly. Dividing each day's
+    open by the product of the ticker's later split coefficients puts the
+    whole history on today's share basis; the change, its per-ticker mean
+    and sample deviation, and the limits are then taken on that series.
+    """
+    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir)))
+    adjusted = split_adjusted(clean, "ticker", "timestamp", "open", "split_coefficient")
+    flagged = flag_change_anomalies(adjusted, "ticker", "timestamp", "adjusted_open", n, k)
+    return flagged.withColumnRenamed("adjusted_open_later", "open_later").select(*SPLIT_ANOMALY_OUTPUT)
+
+
 def change_mean_stddev(spark: SparkSession, base_dir: str, n: int = 14, k: float = 3.0) -> DataFrame:
     """Per ticker: number, mean and sample stddev of the forward change in
     open, with the ``mean ± k·stddev`` limits."""
@@ -444,3 +464,30 @@ WHERE l.symbol IS NULL OR f.symbol IS NULL
 QUOTE_CURRENT_MERGE_SQL = "WITH " + _CURRENT_SQL + r"""
 SELECT * FROM current_quotes
 """
+
+SPLIT_ADJUSTED_ANOMALIES_SQL = "WITH " + _COMPLETE_SQL.replace(
+    """changes AS (
+  SELECT ticker, "timestamp", open,
+         lead(open, 14) OVER (PARTITION BY ticker ORDER BY "timestamp") AS open_later
+  FROM complete)""",
+    """adjusted AS (
+  SELECT ticker, "timestamp", open,
+         open / coalesce(product(CASE WHEN split_coefficient > 0 THEN split_coefficient ELSE 1.0 END) OVER (
+           PARTITION BY ticker ORDER BY "timestamp" ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0)
+           AS adjusted_open
+  FROM complete),
+changes AS (
+  SELECT ticker, "timestamp", open, adjusted_open,
+         lead(adjusted_open, 14) OVER (PARTITION BY ticker ORDER BY "timestamp") AS open_later
+  FROM adjusted)""",
+) + r""",
+limited AS (
+  SELECT *, open_later - adjusted_open AS change,
+         avg(open_later - adjusted_open) OVER (PARTITION BY ticker) AS mean,
+         stddev_samp(open_later - adjusted_open) OVER (PARTITION BY ticker) AS stddev
+  FROM changes)
+SELECT ticker, "timestamp", open, adjusted_open, open_later, change, mean, stddev,
+       mean - 3 * stddev AS lower, mean + 3 * stddev AS upper
+FROM limited
+WHERE stddev > 0 AND (change < mean - 3 * stddev OR change > mean + 3 * stddev)
+"""

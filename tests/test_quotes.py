@@ -28,6 +28,7 @@ CASES = [
     (Q.symbol_manifest, Q.SYMBOL_MANIFEST_SQL),
     (Q.listing_coverage, Q.LISTING_COVERAGE_SQL),
     (Q.quote_current_merge, Q.QUOTE_CURRENT_MERGE_SQL),
+    (Q.split_adjusted_anomalies, Q.SPLIT_ADJUSTED_ANOMALIES_SQL),
 ]
 
 
@@ -75,3 +76,20 @@ def test_anomaly_plan_has_one_exchange_and_no_python(spark, sf001):
     plan = Q.price_anomalies(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1 or "AdaptiveSparkPlan" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_split_is_not_an_anomaly_once_adjusted(spark):
+    from quarry.operators.series import split_adjusted
+
+    # A made-up series: flat at 100, then a 2:1 split halves the price.
+    start = dt.date(2020, 1, 1)
+    rows = [
+        Row(ticker="T", timestamp=start + dt.timedelta(days=i), open=100.0 if i < 150 else 50.0,
+            split_coefficient=2.0 if i == 150 else 1.0)
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows)
+    assert flag_change_anomalies(df, "ticker", "timestamp").count() == 14
+    adjusted = split_adjusted(df, "ticker", "timestamp")
+    assert {r["adjusted_open"] for r in adjusted.collect()} == {50.0}
+    assert flag_change_anomalies(adjusted, "ticker", "timestamp", "adjusted_open").count() == 0
