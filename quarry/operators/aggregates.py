@@ -286,11 +286,14 @@ def corr_matrix_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     shared_dir(df.sparkSession)
     # Written once to the checkpoint folder: every column's join reads it.
     ranks = average_ranks(complete, cols).checkpoint()
-    # One count of the written rank table decides for every column.
-    small = fits_broadcast(ranks)
     ranked = complete
     for c in cols:
         table = ranks.where(F.col("column") == c).select(F.col("value").alias(c), F.col("rank").alias(f"_rank_{c}"))
-        ranked = ranked.join(F.broadcast(table) if small else table, c)
+        # Decided per column: a column with few distinct values (where one
+        # value may hold most rows) is always broadcast, so its hot value
+        # never lands in one shuffle task; only a column with too many
+        # distinct values joins by shuffle, with skewed values split by
+        # adaptive execution.
+        ranked = ranked.join(F.broadcast(table) if fits_broadcast(table) else table, c)
     renamed = ranked.select(*[F.col(f"_rank_{c}").alias(c) for c in cols])
     return corr_matrix_pearson(renamed, cols)
