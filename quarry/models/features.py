@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.filters import drop_incomplete
+from quarry.operators.sampling import spread_over_cores
 
 
 def assemble_features(
@@ -45,8 +46,11 @@ def assemble_features(
 def cached(df: DataFrame):
     """Keep ``df`` persisted (memory, spilling to disk) while a fit and its
     scores read it several times; released on exit. Lost blocks are
-    recomputed from the lineage, so executors may come and go."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    recomputed from the lineage, so executors may come and go.
+
+    A table with fewer partitions than cores is spread over all of them
+    first, so every pass of an iterative fit uses the whole cluster."""
+    kept = spread_over_cores(df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield kept
     finally:

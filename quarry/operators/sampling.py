@@ -80,3 +80,18 @@ def random_split(
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Spread rows evenly over ``n`` partitions (round robin); content unchanged."""
     return df.repartition(n)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when it has fewer partitions than cores.
+
+    Iterative fits pass over their table many times with one task per
+    partition, so a table read from a few large row groups would leave most
+    cores idle on every pass. A table with at least as many partitions as
+    the cluster has cores (any large input) is returned as it is, adding no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
