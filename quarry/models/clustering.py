@@ -7,6 +7,7 @@ any table against centres stays inside generated JVM code.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -68,6 +69,47 @@ def kmeans_centers(spark, centers: Sequence[Sequence[float]], names: Sequence[st
     return spark.createDataFrame(rows, "cluster int, feature string, value double")
 
 
+def cluster_profile(
+    df: DataFrame,
+    cols: Sequence[str],
+    centers: Sequence[Sequence[float]],
+    cluster: str = "cluster",
+) -> DataFrame:
+    """Within- and between-cluster structure, one row per centre.
+
+    ``size``, the mean and sample standard deviation of each feature
+    (``mean_<col>``, ``stddev_<col>``), ``within_ss`` (the sum of squared
+    distances to the row's own centre) and ``nearest_center_distance`` (the
+    Euclidean distance from the centre to the nearest other centre; NULL
+    with one centre). A centre with no rows has size 0 and within_ss 0.
+
+    One aggregate pass, combined map-side, so a cluster holding most rows
+    costs no more than any other; the centre distances come from the k
+    centres alone.
+    """
+    spark = df.sparkSession
+    per = df.groupBy(cluster).agg(
+        F.count(F.lit(1)).alias("size"),
+        *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in cols],
+        *[F.stddev_samp(F.col(c).cast("double")).alias(f"stddev_{c}") for c in cols],
+        F.sum(assigned_distance(cols, centers, cluster)).alias("within_ss"),
+    )
+    rows = []
+    for i, ci in enumerate(centers):
+        others = [math.dist(ci, cj) for j, cj in enumerate(centers) if j != i]
+        rows.append((i, min(others) if others else None))
+    # k rows, one per centre.
+    separation = spark.createDataFrame(rows, f"`{cluster}` int, nearest_center_distance double")
+    return separation.join(per, cluster, "left").select(
+        cluster,
+        F.coalesce(F.col("size"), F.lit(0)).alias("size"),
+        *[f"mean_{c}" for c in cols],
+        *[f"stddev_{c}" for c in cols],
+        F.coalesce(F.col("within_ss"), F.lit(0.0)).alias("within_ss"),
+        "nearest_center_distance",
+    )
+
+
 def cluster_silhouette(df: DataFrame, features: str = "features", prediction: str = "cluster") -> DataFrame:
     """Mean silhouette under squared Euclidean distance, one row.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.models.classification import classification_score, predict_classes as fit_tree_predict
 from quarry.models.classification import tree_classify as fit_tree, tree_summary as tree_row
-from quarry.models.clustering import assigned_distance, kmeans_assign, kmeans_centers as center_rows
+from quarry.models.clustering import assigned_distance, cluster_profile, kmeans_assign, kmeans_centers as center_rows
 from quarry.models.clustering import kmeans_elbow as elbow_curve
 from quarry.functions.measures import keyed_uniform
 from quarry.models.features import (
@@ -270,6 +270,15 @@ def kmeans_centers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     return center_rows(spark, [list(c) for c in model.clusterCenters()], TRIP_CLUSTER_FEATURES)
 
 
+def trip_cluster_profile(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """How the k = 10 trip clusters differ: per cluster its size, the mean
+    and spread of each feature, its within-cluster cost and how far its
+    centre lies from the nearest other centre."""
+    model, labelled = _trip_model(spark, base_dir, k)
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    return cluster_profile(labelled, TRIP_CLUSTER_FEATURES, centers)
+
+
 def kmeans_elbow(spark: SparkSession, base_dir: str, fraction: float = 0.01) -> DataFrame:
     """Cost over k = 2..19, fitted on one keyed sample and scored on a
     disjoint second one."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from quarry.models.clustering import cluster_cost, cluster_silhouette, kmeans_assign
+from quarry.models.clustering import cluster_cost, cluster_profile, cluster_silhouette, kmeans_assign
 from quarry.models.features import assemble_features, index_features, index_labels
 from quarry.models.regression import glm_fit
 from quarry.plans import models as M
@@ -166,6 +166,59 @@ def test_trip_clusters_are_nearest_and_centres_are_means(spark, sf001):
     assert len(pdf) == n
 
 
+def _profile_by_numpy(x, labels, centres):
+    rows = {}
+    for i, c in enumerate(centres):
+        own = x[labels == i]
+        others = [np.linalg.norm(np.subtract(c, o)) for j, o in enumerate(centres) if j != i]
+        rows[i] = {
+            "size": len(own),
+            "means": list(own.mean(axis=0)) if len(own) else [None] * x.shape[1],
+            "stddevs": list(own.std(axis=0, ddof=1)) if len(own) > 1 else [None] * x.shape[1],
+            "within_ss": float(((own - np.array(c)) ** 2).sum()),
+            "nearest": min(others) if others else None,
+        }
+    return rows
+
+
+def _assert_profile(out, cols, expected):
+    assert sorted(r["cluster"] for r in out) == sorted(expected)
+    for r in out:
+        e = expected[r["cluster"]]
+        assert r["size"] == e["size"]
+        assert r["within_ss"] == pytest.approx(e["within_ss"], rel=1e-9, abs=1e-9)
+        assert r["nearest_center_distance"] == pytest.approx(e["nearest"], rel=1e-12)
+        for c, m, s in zip(cols, e["means"], e["stddevs"]):
+            assert r[f"mean_{c}"] == (None if m is None else pytest.approx(m, rel=1e-9))
+            assert r[f"stddev_{c}"] == (None if s is None else pytest.approx(s, rel=1e-9, abs=1e-9))
+
+
+def test_cluster_profile_small_case(spark):
+    # Made-up points: a repeated point, a one-point cluster and a centre
+    # with no points at all.
+    pts = [(0.0, 0.0, 0), (0.0, 0.0, 0), (2.0, 0.0, 0), (10.0, 10.0, 1), (11.0, 9.0, 1), (-5.0, 4.0, 2)]
+    centres = [[0.5, 0.0], [10.5, 9.5], [-5.0, 4.0], [100.0, 100.0]]
+    df = spark.createDataFrame(pts, "x double, y double, cluster int")
+    out = cluster_profile(df, ["x", "y"], centres).collect()
+    x = np.array([p[:2] for p in pts])
+    labels = np.array([p[2] for p in pts])
+    _assert_profile(out, ["x", "y"], _profile_by_numpy(x, labels, centres))
+    empty = next(r for r in out if r["cluster"] == 3)
+    assert empty["size"] == 0 and empty["within_ss"] == 0.0 and empty["mean_x"] is None
+
+
+def test_trip_cluster_profile_against_labelled_trips(spark, sf001):
+    feats = M.TRIP_CLUSTER_FEATURES
+    pdf = M.trip_clusters(spark, sf001).toPandas()
+    centres_rows = {(r["cluster"], r["feature"]): r["value"] for r in M.kmeans_centers(spark, sf001).collect()}
+    k = max(c for c, _ in centres_rows) + 1
+    centres = [[centres_rows[(i, f)] for f in feats] for i in range(k)]
+    expected = _profile_by_numpy(pdf[feats].to_numpy(dtype=float), pdf["cluster"].to_numpy(), centres)
+    out = M.trip_cluster_profile(spark, sf001).collect()
+    _assert_profile(out, feats, expected)
+    assert sum(r["size"] for r in out) == len(pdf)
+
+
 def test_elbow_laws(spark, sf001):
     rows = M.kmeans_elbow(spark, sf001).collect()
     assert [r["k"] for r in rows] == list(range(2, 20))
