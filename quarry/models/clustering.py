@@ -11,13 +11,12 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.sampling import spread_over_cores
+from quarry.models.features import cached
 
 
 def kmeans_assign(
@@ -30,17 +29,14 @@ def kmeans_assign(
 ) -> tuple[KMeansModel, DataFrame]:
     """Fit Euclidean k-means and label every row (its columns carried).
 
-    The fit makes one pass per iteration, so it reads a copy of the feature
-    column alone, spread over all cores when the table has fewer partitions
-    than that and persisted (spilling to disk) only while the fit runs; the
-    labels are then computed from ``df`` itself in one more pass.
+    The fit makes one pass per iteration, so it reads a cached copy of the
+    feature column alone (spread over all cores when it has fewer partitions
+    than that), kept only while the fit runs; the labels are then computed
+    from ``df`` itself in one more pass.
     """
-    fit_rows = spread_over_cores(df.select(features)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached(df.select(features)) as fit_rows:
         km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol=prediction)
         model = km.fit(fit_rows)
-    finally:
-        fit_rows.unpersist()
     return model, model.transform(df)
 
 

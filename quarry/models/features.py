@@ -48,10 +48,19 @@ def cached(df: DataFrame):
     scores read it several times; released on exit. Lost blocks are
     recomputed from the lineage, so executors may come and go.
 
-    A table with fewer partitions than cores is spread over all of them
-    first, so every pass of an iterative fit uses the whole cluster."""
-    kept = spread_over_cores(df).persist(StorageLevel.MEMORY_AND_DISK)
+    The table is materialised once on entry. If it then has fewer
+    partitions than cores, the cached copy is spread over all of them (a
+    shuffle of cached rows, not of the source), so every pass of an
+    iterative fit uses the whole cluster; a large table is kept as it is."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        kept.count()
+        spread = spread_over_cores(kept)
+        if spread is not kept:
+            spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+            spread.count()
+            kept.unpersist()
+            kept = spread
         yield kept
     finally:
         kept.unpersist()

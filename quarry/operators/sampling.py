@@ -90,6 +90,10 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     cores idle on every pass. A table with at least as many partitions as
     the cluster has cores (any large input) is returned as it is, adding no
     shuffle.
+
+    Reading the partition count of a table that ends in a shuffle runs that
+    shuffle under adaptive execution, so pass a scan or a persisted,
+    materialised table (as :func:`quarry.models.features.cached` does).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
