@@ -15,20 +15,29 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a lookup may have to be shipped to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Largest size of those rows, measured as their JSON text (which is at least
+# as long as the binary rows for the numbers and text held here).
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``F.broadcast(df)`` when it holds at most ``max_rows`` rows and
+    ``max_bytes`` bytes, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
     small lookup and never scans a large table to the end.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows whose JSON text takes
+    at most ``max_bytes`` bytes (reads at most one row more than allowed)."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
+    return probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes
 
 
 def join_group_stats(df: DataFrame, stats: DataFrame, key: str | Sequence[str]) -> DataFrame:

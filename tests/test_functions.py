@@ -14,7 +14,7 @@ from quarry.functions.paths import path_basename, path_segment, source_path, tic
 from quarry.operators.aggregates import corr_matrix_spearman, corr_pair, exact_summary, summary_stats
 from quarry.operators.columns import add_row_id, strip_header_whitespace
 from quarry.operators.filters import drop_incomplete, filter_high_fare, filter_long_trip, filter_low_price
-from quarry.operators.joins import join_map_regions, join_zones, lookup_recode
+from quarry.operators.joins import fits_broadcast, join_map_regions, join_zones, lookup_recode
 from quarry.sources.csv import csv_scan_headerless, csv_scan_typed
 from quarry.sources.ingest import lake_ingest
 from quarry.sources.sinks import screen_and_export
@@ -188,3 +188,13 @@ def test_generic_landing_and_screen(spark, tmp_path):
 def test_year_labels(spark):
     df = spark.createDataFrame([("2017 (40)",), ("State",)], "h string")
     assert [r[0] for r in df.select(year_from_label("h")).collect()] == [2017, None]
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    df = spark.createDataFrame([(i, "x" * 100, None) for i in range(50)], "id int, `a.b` string, n double")
+    assert fits_broadcast(df, max_rows=50)
+    assert not fits_broadcast(df, max_rows=49)
+    # Each row's JSON text is over 100 bytes, so 50 rows exceed 5,000 bytes.
+    assert not fits_broadcast(df, max_rows=50, max_bytes=5_000)
+    assert fits_broadcast(df, max_rows=50, max_bytes=10_000)
+    assert fits_broadcast(df.limit(0))
