@@ -299,10 +299,11 @@ def merge_downloads(quotes: DataFrame, table_path: str) -> DataFrame:
 
     The merge rule (latest download wins, identical rows once) is a maximum,
     so merging all downloads in one aggregation equals upserting them one by
-    one in any order; the table is written whole and read back.
+    one in any order; the table is written whole to a new ``table_path``
+    (an existing path is refused, never replaced) and read back.
     """
     cur = current_quotes(quotes)
-    cur.write.mode("overwrite").parquet(table_path)
+    cur.write.mode("errorifexists").parquet(table_path)
     return quotes.sparkSession.read.parquet(table_path)
 
 

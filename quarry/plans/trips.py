@@ -400,7 +400,9 @@ def trip_file_quality_report(spark: SparkSession, base_dir: str, quarantine_path
     failing = F.lit(False)
     for c in QUALITY_CHECKS:
         failing = failing | F.col(c)
-    write_parquet(flagged.where(failing), quarantine_path or run_dir(spark, "trip-quarantine"), ["source_file"])
+    write_parquet(
+        flagged.where(failing), quarantine_path or run_dir(spark, "trip-quarantine"), ["source_file"], replace=False
+    )
     return quality_report(flagged, TRIP_COLUMNS).select("source_file", "rows", "repeated_rows", *QUALITY_CHECKS)
 
 

@@ -8,6 +8,8 @@ twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,14 @@ def zone_hour_counts(trips: DataFrame) -> DataFrame:
 
 
 def _write_updates(batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+    """Write one batch's updated keys to a new folder for this attempt.
+
+    A batch replayed after a restart writes the same rows again under a new
+    attempt; both copies carry the same batch id and values, so the latest
+    row per key is unchanged and nothing is ever overwritten.
+    """
+    attempt = f"a{uuid.uuid4().hex[:8]}"
+    batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id}/attempt={attempt}")
 
 
 def read_latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
