@@ -130,6 +130,35 @@ def csv_scan_typed(
     return df
 
 
+def csv_stream_typed(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType,
+    check_header: bool = True,
+    with_source: bool = False,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """:func:`csv_scan_typed` as a stream of the files under ``paths``
+    (one stream per path or glob), oldest file first."""
+    reader = (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", not check_header)
+        .option("mode", "PERMISSIVE")
+        .option("latestFirst", False)
+        .options(**EMPTY_IS_NULL)
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    streams = [reader.csv(p) for p in _paths(paths)]
+    df = streams[0]
+    for more in streams[1:]:
+        df = df.unionByName(more)
+    if with_source:
+        df = df.withColumn("source_file", source_path())
+    return df
+
+
 def trip_file_glob(root: str, service: str, year: int, months: Sequence[int], folder: str = "trip data") -> str:
     """A glob naming only the chosen monthly files, e.g. months 1-3 of 2019.
 

@@ -1,9 +1,13 @@
 """Landing jobs: raw CSV downloads into typed, partitioned Parquet tables.
 
-Each job reads with a declared schema (header checked), keeps the path each
-row came from, derives what the file name says, and writes Parquet with
-dynamic partition overwrite, so re-running after an interrupted run rewrites
-the same partitions and never adds a row twice.
+Each file landing reads with a declared schema (header checked), keeps the
+path each row came from, derives what the file name says, and appends to
+the table through Structured Streaming's file sink, run over the files
+available now. The stream's checkpoint (``_landing`` inside the table
+folder, which readers skip) records which files are done, and the sink's
+log records which batches are committed, so a run stopped part way resumes
+with the first unlanded file, a re-run lands only new files, and no row is
+ever added twice. Nothing already written is replaced or removed.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ from quarry.functions.paths import (
     service_from_path,
     ticker_from_path,
 )
-from quarry.sources.csv import QUOTE_SCHEMA, TRIP_SCHEMA, csv_scan_typed
+from quarry.sources.csv import QUOTE_SCHEMA, TRIP_SCHEMA, csv_scan_typed, csv_stream_typed
 from quarry.sources.sinks import write_parquet
+from quarry.streaming.runner import run_available
 
 QUOTE_COLUMNS = ["ticker", "download_day", *QUOTE_SCHEMA.names]
+# Folder inside a landed table holding its stream checkpoint.
+LANDING_CHECKPOINT = "_landing"
 TRIP_VALUE_COLUMNS = [
     "VendorID",
     "passenger_count",
@@ -52,6 +59,30 @@ TRIP_LANDED_COLUMNS = [
 ]
 
 
+def land_stream(
+    rows: DataFrame,
+    dst: str,
+    partition_by: Sequence[str] = (),
+    max_batches: int | None = None,
+) -> DataFrame:
+    """Append a stream of file rows to the Parquet table at ``dst`` and
+    return the table.
+
+    Runs over the files available now; ``max_batches`` stops part way, as
+    a crash would. Starting again with the same ``dst`` resumes.
+    """
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    query = (
+        writer.option("checkpointLocation", f"{dst.rstrip('/')}/{LANDING_CHECKPOINT}")
+        .trigger(availableNow=True)
+        .start(dst)
+    )
+    run_available(query, max_batches)
+    return rows.sparkSession.read.parquet(dst)
+
+
 def lake_ingest(
     spark: SparkSession,
     src: str | Sequence[str],
@@ -59,25 +90,24 @@ def lake_ingest(
     schema,
     partition_by: Sequence[str] = (),
     derive=None,
+    files_per_batch: int | None = None,
+    max_batches: int | None = None,
 ) -> DataFrame:
     """Land a folder of raw headed CSV files as Parquet, keeping each row's
     source file.
 
     Reads with ``schema`` (header checked), adds ``source_file``, applies
     ``derive`` (a function of the DataFrame, e.g. columns from the file
-    name) and writes partitioned by ``partition_by`` with dynamic partition
-    overwrite, so a re-run after a failure rewrites the same partitions.
+    name) and appends partitioned by ``partition_by``; restartable as
+    described for this module.
     """
-    raw = csv_scan_typed(spark, src, schema, check_header=True, with_source=True)
+    raw = csv_stream_typed(spark, src, schema, check_header=True, with_source=True, files_per_batch=files_per_batch)
     out = derive(raw) if derive is not None else raw
-    write_parquet(out, dst, list(partition_by))
-    return spark.read.parquet(dst)
+    return land_stream(out, dst, partition_by, max_batches)
 
 
-def typed_quotes(spark: SparkSession, paths: str | Sequence[str], check_header: bool = True) -> DataFrame:
-    """Quote files read with the nine-column schema, tagged with ticker and
-    download day from each file's path."""
-    raw = csv_scan_typed(spark, paths, QUOTE_SCHEMA, check_header=check_header, with_source=True)
+def quote_rows(raw: DataFrame) -> DataFrame:
+    """Quote rows tagged with ticker and download day from their file path."""
     return raw.select(
         ticker_from_path("source_file").alias("ticker"),
         download_day_from_path("source_file").alias("download_day"),
@@ -85,17 +115,27 @@ def typed_quotes(spark: SparkSession, paths: str | Sequence[str], check_header:
     )
 
 
-def land_quotes(spark: SparkSession, paths: str | Sequence[str], dst: str) -> DataFrame:
+def typed_quotes(spark: SparkSession, paths: str | Sequence[str], check_header: bool = True) -> DataFrame:
+    """Quote files read with the nine-column schema, tagged with ticker and
+    download day from each file's path."""
+    return quote_rows(csv_scan_typed(spark, paths, QUOTE_SCHEMA, check_header=check_header, with_source=True))
+
+
+def land_quotes(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    dst: str,
+    files_per_batch: int | None = None,
+    max_batches: int | None = None,
+) -> DataFrame:
     """Land quote CSV files as Parquet partitioned by download day."""
-    write_parquet(typed_quotes(spark, paths), dst, ["download_day"])
-    return spark.read.parquet(dst).select(*QUOTE_COLUMNS)
+    raw = csv_stream_typed(spark, paths, QUOTE_SCHEMA, with_source=True, files_per_batch=files_per_batch)
+    return land_stream(quote_rows(raw), dst, ["download_day"], max_batches).select(*QUOTE_COLUMNS)
 
 
-def typed_trips(spark: SparkSession, paths: str | Sequence[str], check_header: bool = True) -> DataFrame:
-    """Trip files read with the 18-column schema: times parsed as wall-clock
-    ``timestamp_ntz``, service and file month from the file name, and the
-    source file kept."""
-    raw = csv_scan_typed(spark, paths, TRIP_SCHEMA, check_header=check_header, with_source=True)
+def trip_rows(raw: DataFrame) -> DataFrame:
+    """Trip rows with times parsed as wall-clock ``timestamp_ntz``, service
+    and file month from the file name, and the source file kept."""
     return raw.select(
         F.col("VendorID"),
         parse_timestamp("tpep_pickup_datetime").alias("pickup_time"),
@@ -107,13 +147,24 @@ def typed_trips(spark: SparkSession, paths: str | Sequence[str], check_header: b
     )
 
 
-def land_trips(spark: SparkSession, paths: str | Sequence[str], dst: str) -> DataFrame:
+def typed_trips(spark: SparkSession, paths: str | Sequence[str], check_header: bool = True) -> DataFrame:
+    """Trip files read with the 18-column schema, as :func:`trip_rows`."""
+    return trip_rows(csv_scan_typed(spark, paths, TRIP_SCHEMA, check_header=check_header, with_source=True))
+
+
+def land_trips(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    dst: str,
+    files_per_batch: int | None = None,
+    max_batches: int | None = None,
+) -> DataFrame:
     """Land trip CSV files as Parquet partitioned by service and file month.
 
     Rows whose pickup falls outside their file's month stay with that file.
     """
-    write_parquet(typed_trips(spark, paths), dst, ["service", "file_month"])
-    return spark.read.parquet(dst)
+    raw = csv_stream_typed(spark, paths, TRIP_SCHEMA, with_source=True, files_per_batch=files_per_batch)
+    return land_stream(trip_rows(raw), dst, ["service", "file_month"], max_batches)
 
 
 def typed_extract(extract: DataFrame) -> DataFrame:
@@ -135,6 +186,7 @@ def typed_extract(extract: DataFrame) -> DataFrame:
 
 
 def land_extract(extract: DataFrame, dst: str) -> DataFrame:
-    """Write the typed extract as Parquet partitioned by file month."""
+    """Write the typed extract as a new Parquet table partitioned by file
+    month (an existing ``dst`` is refused)."""
     write_parquet(typed_extract(extract), dst, ["file_month"])
     return extract.sparkSession.read.parquet(dst)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import parse_timestamp
 from quarry.functions.paths import relative_path, source_path
 from quarry.sources.csv import EMPTY_IS_NULL, TRIP_SCHEMA
-from quarry.streaming.quotes import _run
+from quarry.streaming.runner import run_available
 
 TRIP_COLUMNS = [*TRIP_SCHEMA.names, "source_file"]
 
@@ -88,7 +88,7 @@ def stream_zone_hour_counts(
         .trigger(availableNow=True)
         .start()
     )
-    _run(query, max_batches)
+    run_available(query, max_batches)
     return read_latest_counts(spark, out_dir)
 
 
@@ -116,5 +116,5 @@ def stream_distinct_trips(
         .trigger(availableNow=True)
         .start(out_dir)
     )
-    _run(query, max_batches)
+    run_available(query, max_batches)
     return spark.read.parquet(out_dir)

@@ -198,3 +198,30 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert not fits_broadcast(df, max_rows=50, max_bytes=5_000)
     assert fits_broadcast(df, max_rows=50, max_bytes=10_000)
     assert fits_broadcast(df.limit(0))
+
+
+def test_landing_resumes_after_a_stop_without_repeats(spark, tmp_path):
+    raw = tmp_path / "raw"
+    for day, rows in [("2020-01-01", "1,5\n2,50\n"), ("2020-01-02", "3,7\n3,7\n"), ("2020-01-03", "x,8\n")]:
+        (raw / day).mkdir(parents=True)
+        (raw / day / "X.csv").write_text("v,w\n" + rows)
+    pattern = str(raw / "*" / "*.csv")
+    dst = str(tmp_path / "lake")
+
+    def land(max_batches=None):
+        return lake_ingest(
+            spark, pattern, dst, "v int, w int", ["day"],
+            derive=lambda df: df.withColumn("day", F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1)),
+            files_per_batch=1, max_batches=max_batches,
+        )
+
+    # Stopped after the first batch (a batch or two more may finish first).
+    assert 2 <= land(max_batches=1).count() <= 5
+    rows = sorted(((r["v"], r["w"], str(r["day"])) for r in land().collect()), key=str)
+    # The repeated row is kept twice (it is twice in its file); the bad field is NULL.
+    assert rows == sorted([(1, 5, "2020-01-01"), (2, 50, "2020-01-01"), (3, 7, "2020-01-02"),
+                           (3, 7, "2020-01-02"), (None, 8, "2020-01-03")], key=str)
+    assert land().count() == 5
+    (raw / "2020-01-04").mkdir()
+    (raw / "2020-01-04" / "X.csv").write_text("v,w\n9,9\n")
+    assert land().count() == 6
