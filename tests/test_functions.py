@@ -225,3 +225,10 @@ def test_landing_resumes_after_a_stop_without_repeats(spark, tmp_path):
     (raw / "2020-01-04").mkdir()
     (raw / "2020-01-04" / "X.csv").write_text("v,w\n9,9\n")
     assert land().count() == 6
+
+
+def test_landing_fails_on_a_header_that_does_not_match(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "X.csv").write_text("w,v\n1,2\n")
+    with pytest.raises(Exception):
+        lake_ingest(spark, str(tmp_path / "raw" / "*.csv"), str(tmp_path / "lake"), "v int, w int")
