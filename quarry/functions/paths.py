@@ -68,7 +68,11 @@ def service_from_path(path: Column | str) -> Column:
     return F.regexp_extract(path_basename(path), r"^(.*)_tripdata_", 1)
 
 
+def file_month_text(path: Column | str) -> Column:
+    """The ``yyyy-MM`` text ending a trip file's base name; NULL without one."""
+    return F.nullif(F.regexp_extract(path_basename(path), r"(\d{4}-\d{2})\.csv$", 1), F.lit(""))
+
+
 def file_month_from_path(path: Column | str) -> Column:
     """First day of the ``yyyy-MM`` month named in a trip file's base name."""
-    ym = F.regexp_extract(path_basename(path), r"(\d{4}-\d{2})\.csv$", 1)
-    return F.when(ym != "", F.concat(ym, F.lit("-01")).try_cast("date"))
+    return F.concat(file_month_text(path), F.lit("-01")).try_cast("date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.calendar import day_night, time_parts, weekend_flag
 from quarry.functions.parsing import parse_currency as currency, parse_timestamp
-from quarry.functions.paths import file_month_from_path
+from quarry.functions.paths import file_month_text
 from quarry.operators.aggregates import corr_matrix_pearson, corr_matrix_spearman, corr_pair, exact_summary, summary_stats
 from quarry.operators.columns import add_row_id
 from quarry.operators.filters import complete_condition, filter_high_fare as keep_high_fare, filter_long_trip as keep_long_trip
@@ -355,14 +355,17 @@ def flag_trip_quality(trips: DataFrame, zones: DataFrame) -> DataFrame:
     do = ids.select(F.col("_zone").alias("_do"))
     pickup = parse_timestamp("tpep_pickup_datetime")
     dropoff = parse_timestamp("tpep_dropoff_datetime")
-    file_month = F.date_format(file_month_from_path("source_file"), "yyyy-MM")
+    # A valid pickup text starts with its own 'yyyy-MM', so the late-row test
+    # compares that text with the file name's month, with no date formatting.
+    file_month = file_month_text("source_file")
     joined = trips.join(pu, trips["PULocationID"] == pu["_pu"], "left").join(
         do, trips["DOLocationID"] == do["_do"], "left"
     )
     return joined.withColumns(
         {
             "bad_pickup": pickup.isNull(),
-            "late_rows": pickup.isNotNull() & (F.coalesce(F.date_format(pickup, "yyyy-MM") != file_month, F.lit(True))),
+            "late_rows": pickup.isNotNull()
+            & F.coalesce(F.substring("tpep_pickup_datetime", 1, 7) != file_month, F.lit(True)),
             "unknown_zone": F.col("_pu").isNull() | F.col("_do").isNull(),
             "negative_total": F.coalesce(F.col("total_amount") < 0, F.lit(False)),
             "high_fare": F.coalesce(F.col("fare_amount") >= 1000, F.lit(False)),
