@@ -53,17 +53,19 @@ def cached(df: DataFrame):
     shuffle of cached rows, not of the source), so every pass of an
     iterative fit uses the whole cluster; a large table is kept as it is."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spread = None
     try:
         kept.count()
-        spread = spread_over_cores(kept)
-        if spread is not kept:
-            spread = spread.persist(StorageLevel.MEMORY_AND_DISK)
+        wider = spread_over_cores(kept)
+        if wider is not kept:
+            spread = wider.persist(StorageLevel.MEMORY_AND_DISK)
             spread.count()
             kept.unpersist()
-            kept = spread
-        yield kept
+        yield spread if spread is not None else kept
     finally:
         kept.unpersist()
+        if spread is not None:
+            spread.unpersist()
 
 
 def features_as_array(df: DataFrame, features: str = "features") -> DataFrame:
