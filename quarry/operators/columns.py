@@ -87,20 +87,23 @@ def add_row_id(
     values joined. Otherwise identical rows are counted once (partial
     aggregation collapses copies before the shuffle) and expanded back into
     numbered copies; the id is a SHA-256 of the row's values and its copy
-    number. Every group is cut into chunks of at most ``chunk`` copies and
-    the chunk rows (one per distinct row for all but hot groups) are spread
-    over tasks before expansion, so one hot group never lands in one task.
-    The source is read once; the result is the same multiset of rows on any
-    partitioning or row order.
+    number. Rows with at most ``chunk`` copies are expanded where the
+    aggregation left them (already spread over tasks by their values); only
+    a hot group is cut into chunks of ``chunk`` copies, and just those chunk
+    rows are shuffled over tasks before expansion, so one hot group never
+    lands in one task and ordinary rows are shuffled once. The source is
+    read once (both branches reuse the aggregation's exchange); the result
+    is the same multiset of rows on any partitioning or row order.
     """
     if keys:
         return df.withColumn(name, F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
     cols = df.columns
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = counts.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk)))
+    plain = counts.where(F.col("_copies") <= chunk).withColumn("_chunk", F.lit(0).cast("bigint"))
+    hot = counts.where(F.col("_copies") > chunk).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / chunk)))
     )
-    spread = chunks.repartition(F.xxhash64(*cols, F.col("_chunk")))
+    spread = plain.unionByName(hot.repartition(F.xxhash64(*cols, F.col("_chunk"))))
     first = F.col("_chunk") * chunk + 1
     last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk)
     copies = spread.withColumn("_copy", F.explode(F.sequence(first, last)))

@@ -90,10 +90,17 @@ def test_trip_ids_unique_and_independent_of_partitioning(spark, sf001):
 
 
 def test_row_ids_for_copies_spread_over_chunks(spark):
-    # 2,500 identical rows and one other, cut into chunks of 1,000 copies.
-    df = spark.createDataFrame([(1, "x")] * 2500 + [(2, None)], "a int, b string")
+    # 2,500 identical rows (a hot group), exactly 1,000 copies of another (the
+    # largest group expanded in place) and one single row, with chunks of
+    # 1,000 copies.
+    rows = [(1, "x")] * 2500 + [(3, "y")] * 1000 + [(2, None)]
+    df = spark.createDataFrame(rows, "a int, b string")
     ids = add_row_id(df, name="i", chunk=1000)
-    assert ids.count() == 2501 and ids.select("i").distinct().count() == 2501
+    assert ids.count() == 3501 and ids.select("i").distinct().count() == 3501
+    per_row = dict(ids.groupBy("a").count().collect())
+    assert per_row == {1: 2500, 3: 1000, 2: 1}
+    again = add_row_id(df.repartition(5), name="i", chunk=1000)
+    assert {r[0] for r in ids.select("i").collect()} == {r[0] for r in again.select("i").collect()}
 
 
 def test_sample_is_nested_and_split_complete(spark, sf001):
