@@ -17,7 +17,7 @@ from quarry.operators.filters import drop_incomplete, filter_high_fare, filter_l
 from quarry.operators.joins import fits_broadcast, join_map_regions, join_zones, lookup_recode
 from quarry.sources.csv import csv_scan_headerless, csv_scan_typed
 from quarry.sources.ingest import lake_ingest
-from quarry.sources.sinks import screen_and_export
+from quarry.sources.sinks import screen_and_export, write_parquet
 
 
 def test_source_path_keeps_plus_and_blank(spark, tmp_path):
@@ -232,3 +232,11 @@ def test_landing_fails_on_a_header_that_does_not_match(spark, tmp_path):
     (tmp_path / "raw" / "X.csv").write_text("w,v\n1,2\n")
     with pytest.raises(Exception):
         lake_ingest(spark, str(tmp_path / "raw" / "*.csv"), str(tmp_path / "lake"), "v int, w int")
+
+
+def test_parquet_writer_refuses_an_existing_path(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_parquet(spark.createDataFrame([(1, "a")], "x int, p string"), path, ["p"])
+    with pytest.raises(Exception):
+        write_parquet(spark.createDataFrame([(2, "a")], "x int, p string"), path, ["p"])
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a")]
