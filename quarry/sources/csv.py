@@ -151,11 +151,12 @@ def csv_stream_typed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     streams = [reader.csv(p) for p in _paths(paths)]
+    if with_source:
+        # The file metadata column exists per source, so it is taken before the union.
+        streams = [s.withColumn("source_file", source_path()) for s in streams]
     df = streams[0]
     for more in streams[1:]:
         df = df.unionByName(more)
-    if with_source:
-        df = df.withColumn("source_file", source_path())
     return df
 
 

@@ -240,3 +240,13 @@ def test_parquet_writer_refuses_an_existing_path(spark, tmp_path):
     with pytest.raises(Exception):
         write_parquet(spark.createDataFrame([(2, "a")], "x int, p string"), path, ["p"])
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a")]
+
+
+def test_landing_from_several_paths(spark, tmp_path):
+    for name, rows in [("a", "1,2\n"), ("b", "3,4\n5,6\n")]:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "f.csv").write_text("v,w\n" + rows)
+    paths = [str(tmp_path / "a" / "*.csv"), str(tmp_path / "b" / "*.csv")]
+    landed = lake_ingest(spark, paths, str(tmp_path / "lake"), "v int, w int")
+    assert sorted((r["v"], r["w"]) for r in landed.collect()) == [(1, 2), (3, 4), (5, 6)]
+    assert lake_ingest(spark, paths, str(tmp_path / "lake"), "v int, w int").count() == 3
