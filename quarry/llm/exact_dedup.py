@@ -19,8 +19,10 @@ from quarry.workspace import run_dir
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: Tasks that compare the texts of one group of copies.
 SPREAD = 64
+#: Without preallocation a small state does not take 4 MB per partition.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
