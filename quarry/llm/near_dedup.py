@@ -41,7 +41,9 @@ COUNTED = 0.5
 #: Size of the bit maps sent to all tasks: 16 MB each, whatever the input. A
 #: bit that is set by chance costs time and never changes a result.
 MAP_BITS = 1 << 27
-SIGNATURE = [f"s{i}" for i in range(4)]
+#: Signature columns of 64 classes each.
+SIGNATURE = [f"s{i}" for i in range(16)]
+CLASSES = 64 * len(SIGNATURE)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -92,13 +94,13 @@ def per_set(docs: DataFrame, rows: Callable[[pa.RecordBatch, list[np.ndarray]],
 def described(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and a signature of each set.
 
-    The signature holds, for 256 classes of shingles, whether the set has an
+    The signature holds, for 1024 classes of shingles, whether the set has an
     odd number of them. Sets differ in at least as many shingles as their
     signatures differ in bits.
     """
 
     def rows(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
-        odd = np.array([np.packbits(np.bincount((s & np.uint64(255)).view(np.int64), minlength=256) & 1 > 0) for s in sets], np.uint8).view(np.int64)
+        odd = np.array([np.packbits(np.bincount((s & np.uint64(CLASSES - 1)).view(np.int64), minlength=CLASSES) & 1 > 0) for s in sets], np.uint8).view(np.int64)
         sizes = pa.array(np.array([len(s) for s in sets], np.int64))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(set_ids(sets)), *map(pa.array, odd.T.copy())], ["doc_id", "n_shingles", "set_id", *SIGNATURE])
 
