@@ -23,7 +23,7 @@ from quarry.operators.filters import drop_incomplete, filter_low_price, filter_u
 from quarry.operators.joins import join_group_stats as attach_group_stats
 from quarry.operators.merge import latest_per_key
 from quarry.operators.series import change_limits, flag_change_anomalies, series_change, split_adjusted
-from quarry.sources.csv import QUOTE_SCHEMA
+from quarry.sources.csv import EMPTY_IS_NULL, QUOTE_SCHEMA
 from quarry.sources.manifest import symbol_manifest as manifest_rows
 from quarry.sources.sinks import csv_sink
 from quarry.sources.tables import read_table
@@ -45,15 +45,15 @@ def tagged_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def current_quotes(quotes: DataFrame, cluster_by_ticker: bool = False) -> DataFrame:
+def current_quotes(quotes: DataFrame, cluster_by_ticker: bool = True) -> DataFrame:
     """One row per (ticker, timestamp): the latest download's values.
 
-    By default the merge aggregates map-side first, so repeated rows and
-    repeated downloads collapse before any shuffle and a following
-    per-ticker window only receives one row per trading day. With
-    ``cluster_by_ticker`` rows are instead hash-partitioned by ticker before
-    merging, saving the second shuffle when the input holds few copies but
-    sending every raw row of a ticker to one task.
+    By default rows are partitioned by ticker before merging, so the merge
+    and a following per-ticker window share one shuffle and one sort; copies
+    of a day sit in different files, where merging before the shuffle would
+    seldom meet them. A ticker's rows are bounded by its downloads times its
+    trading days. Without ``cluster_by_ticker`` the merge aggregates map-side
+    first and a window after it shuffles again.
     """
     tagged = tagged_quotes(quotes)
     if cluster_by_ticker:
@@ -173,13 +173,12 @@ def quote_date_parts(spark: SparkSession, base_dir: str, as_of: dt.date = DATE_P
 
 def filter_low_open(spark: SparkSession, base_dir: str, at_most: float = 10.0) -> DataFrame:
     """Quote rows with open numerically at most ``at_most``."""
-    q = _quotes(spark, base_dir).select("source_file", "timestamp", "open", "close", "volume")
-    return filter_low_price(q, "open", at_most)
+    return filter_low_price(_quotes(spark, base_dir), "open", at_most)
 
 
 def filter_up_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quote rows whose close strictly exceeds their open."""
-    return keep_up_days(_quotes(spark, base_dir).select("source_file", "timestamp", "open", "close"))
+    return keep_up_days(_quotes(spark, base_dir))
 
 
 def quote_row_counts(spark: SparkSession, base_dir: str, at_most: float = 10.0) -> DataFrame:
@@ -199,7 +198,7 @@ UP_DAY_COLUMNS = ["ticker", "timestamp", "open", "close", "volume"]
 def _export_and_read_back(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = csv_sink(df, run_dir(spark, name))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return spark.read.schema(schema).csv(path, header=False)
+    return spark.read.schema(schema).options(**EMPTY_IS_NULL).csv(path, header=False)
 
 
 def quote_screen_export(spark: SparkSession, base_dir: str, at_most: float = 10.0) -> DataFrame:
@@ -279,7 +278,7 @@ def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     aggregation by symbol then tells which side each appears on.
     """
     listed = read_table(spark, base_dir, "symbol_listing").select(
-        F.upper(F.trim(F.col("symbol"))).alias("symbol"), F.lit(1).alias("listed"), F.lit(0).alias("fetched")
+        F.upper(F.btrim(F.col("symbol"), F.lit(" \t\n\x0b\f\r"))).alias("symbol"), F.lit(1).alias("listed"), F.lit(0).alias("fetched")
     )
     fetched = _quotes(spark, base_dir).select(
         F.upper(ticker_from_path("source_file")).alias("symbol"), F.lit(0).alias("listed"), F.lit(1).alias("fetched")
@@ -402,11 +401,11 @@ FROM quotes
 """
 
 FILTER_LOW_OPEN_SQL = r"""
-SELECT source_file, "timestamp", open, close, volume FROM quotes WHERE open <= 10 AND NOT isnan(open)
+SELECT * FROM quotes WHERE open <= 10 AND NOT isnan(open)
 """
 
 FILTER_UP_DAYS_SQL = r"""
-SELECT source_file, "timestamp", open, close FROM quotes WHERE close > open
+SELECT * FROM quotes WHERE close > open
 """
 
 QUOTE_ROW_COUNTS_SQL = r"""

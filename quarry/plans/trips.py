@@ -21,7 +21,7 @@ from quarry.operators.columns import add_row_id
 from quarry.operators.filters import complete_condition, filter_high_fare as keep_high_fare, filter_long_trip as keep_long_trip
 from quarry.operators.joins import broadcast_if_small, join_zones, zone_lookup
 from quarry.operators.sampling import head_rows, random_split, rebalance, sample_fraction
-from quarry.sources.csv import TRIP_SCHEMA
+from quarry.sources.csv import EMPTY_IS_NULL, TRIP_SCHEMA
 from quarry.sources.ingest import land_extract
 from quarry.sources.sinks import csv_sink, write_parquet
 from quarry.sources.tables import read_table
@@ -131,17 +131,15 @@ def trip_extract_gap_to_previous(spark: SparkSession, base_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- screens
 
-SCREEN_VIEW = ["source_file", "tpep_pickup_datetime", "fare_amount", "trip_distance"]
-
 
 def filter_high_fare(spark: SparkSession, base_dir: str, at_least: float = 1000.0) -> DataFrame:
     """Trips with a fare at or above ``at_least``."""
-    return keep_high_fare(_trips(spark, base_dir).select(*SCREEN_VIEW), "fare_amount", at_least)
+    return keep_high_fare(_trips(spark, base_dir), "fare_amount", at_least)
 
 
 def filter_long_trip(spark: SparkSession, base_dir: str, over: float = 100.0) -> DataFrame:
     """Trips whose distance strictly exceeds ``over`` miles."""
-    return keep_long_trip(_trips(spark, base_dir).select(*SCREEN_VIEW), "trip_distance", over)
+    return keep_long_trip(_trips(spark, base_dir), "trip_distance", over)
 
 
 EXPORT_VIEW = [
@@ -177,7 +175,7 @@ def trip_screen_export(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     flagged = trips.select(F.explode(screens).alias("screen"), *EXPORT_VIEW)
     path = csv_sink(flagged, run_dir(spark, "trip-screens"), per_group="screen")
-    back = spark.read.schema(_ddl(trips) + ", screen string").csv(path, header=False)
+    back = spark.read.schema(_ddl(trips) + ", screen string").options(**EMPTY_IS_NULL).csv(path, header=False)
     return back.select(
         "screen", "source_file", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance",
         "fare_amount", "total_amount",
@@ -189,8 +187,7 @@ def csv_single_file_export(spark: SparkSession, base_dir: str, at_least: float =
     at a new path and read back with the 19-column schema."""
     rows = keep_high_fare(_trips(spark, base_dir).select(*TRIP_COLUMNS), "fare_amount", at_least)
     path = csv_sink(rows, run_dir(spark, "high-fares"))
-    back = spark.read.schema(_ddl(rows)).csv(path, header=False)
-    return back.select("VendorID", "tpep_pickup_datetime", "fare_amount", "total_amount", "source_file")
+    return spark.read.schema(_ddl(rows)).options(**EMPTY_IS_NULL).csv(path, header=False)
 
 
 # ---------------------------------------------------------------- cleaning and ids
@@ -213,8 +210,7 @@ def drop_incomplete_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def add_trip_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every trip with an id from its own values and copy number."""
-    with_id = add_row_id(_trips(spark, base_dir).select(*TRIP_COLUMNS), name="trip_id")
-    return with_id.select("trip_id", "source_file", "tpep_pickup_datetime", "PULocationID", "total_amount")
+    return add_row_id(_trips(spark, base_dir).select(*TRIP_COLUMNS), name="trip_id")
 
 
 # ---------------------------------------------------------------- zones
@@ -409,12 +405,14 @@ def trip_file_quality_report(spark: SparkSession, base_dir: str, quarantine_path
 
 # ---------------------------------------------------------------- previews, samples, splits
 
-HEAD_ORDER = ["source_file", "tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount", "PULocationID", "DOLocationID"]
+_HEAD_KEY = ["source_file", "tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount", "PULocationID", "DOLocationID"]
+# Trips equal in the key follow by their other columns.
+HEAD_ORDER = [*_HEAD_KEY, *[c for c in TRIP_COLUMNS if c not in _HEAD_KEY]]
 
 
 def head_rows_ordered(spark: SparkSession, base_dir: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` trips in a stated order, NULLs first."""
-    return head_rows(_trips(spark, base_dir).select(*HEAD_ORDER), n, HEAD_ORDER)
+    return head_rows(_trips(spark, base_dir), n, HEAD_ORDER)
 
 
 def sample_trips(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -431,7 +429,7 @@ def random_split_trips(spark: SparkSession, base_dir: str, seed: int = 12345) ->
 
 def rebalance_trips(spark: SparkSession, base_dir: str, n: int = 2048) -> DataFrame:
     """All trips spread evenly over ``n`` partitions."""
-    return rebalance(_trips(spark, base_dir).select("source_file", "tpep_pickup_datetime", "total_amount"), n)
+    return rebalance(_trips(spark, base_dir), n)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -493,12 +491,12 @@ FROM trip_extracts
 """
 
 FILTER_HIGH_FARE_SQL = """
-SELECT source_file, tpep_pickup_datetime, fare_amount, trip_distance FROM taxi_trips
+SELECT * FROM taxi_trips
 WHERE fare_amount >= 1000 AND NOT isnan(fare_amount)
 """
 
 FILTER_LONG_TRIP_SQL = """
-SELECT source_file, tpep_pickup_datetime, fare_amount, trip_distance FROM taxi_trips
+SELECT * FROM taxi_trips
 WHERE trip_distance > 100 AND NOT isnan(trip_distance)
 """
 
@@ -512,8 +510,8 @@ SELECT 'long_trip', source_file, tpep_pickup_datetime, PULocationID, DOLocationI
 FROM taxi_trips WHERE trip_distance > 100 AND NOT isnan(trip_distance)
 """
 
-CSV_SINGLE_FILE_EXPORT_SQL = """
-SELECT VendorID, tpep_pickup_datetime, fare_amount, total_amount, source_file FROM taxi_trips
+CSV_SINGLE_FILE_EXPORT_SQL = f"""
+SELECT {", ".join(TRIP_COLUMNS)} FROM taxi_trips
 WHERE fare_amount >= 1000 AND NOT isnan(fare_amount)
 """
 
@@ -635,11 +633,9 @@ FROM f JOIN per_file_distinct pd ON f.source_file = pd.source_file
 GROUP BY f.source_file
 """
 
-HEAD_ROWS_ORDERED_SQL = """
-SELECT source_file, tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, PULocationID, DOLocationID
-FROM taxi_trips
-ORDER BY source_file NULLS FIRST, tpep_pickup_datetime NULLS FIRST, tpep_dropoff_datetime NULLS FIRST,
-         total_amount NULLS FIRST, PULocationID NULLS FIRST, DOLocationID NULLS FIRST
+HEAD_ROWS_ORDERED_SQL = f"""
+SELECT * FROM taxi_trips
+ORDER BY {", ".join(f"{c} NULLS FIRST" for c in HEAD_ORDER)}
 LIMIT 10000
 """
 
@@ -664,5 +660,5 @@ FROM taxi_trips
 """
 
 REBALANCE_TRIPS_SQL = """
-SELECT source_file, tpep_pickup_datetime, total_amount FROM taxi_trips
+SELECT * FROM taxi_trips
 """

@@ -121,6 +121,8 @@ def csv_scan_typed(
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", not check_header)
+        # With pruning, only the columns that a query reads would be checked.
+        .option("columnPruning", not check_header)
         .option("mode", "PERMISSIVE")
         .options(**EMPTY_IS_NULL)
         .csv(_paths(paths))

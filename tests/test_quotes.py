@@ -73,8 +73,10 @@ def test_anomaly_small_cases(spark):
 
 
 def test_anomaly_plan_has_one_exchange_and_no_python(spark, sf001):
-    plan = Q.price_anomalies(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") <= 1 or "AdaptiveSparkPlan" in plan
+    df = Q.price_anomalies(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("+- Sort [") + plan.count(") Sort [") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
