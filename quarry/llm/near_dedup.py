@@ -34,7 +34,7 @@ WORDS = 5
 #: out for this bound.
 LEAST_SHARED = 75
 #: A shingle in more documents than this is frequent.
-RARE = 16
+RARE = 4
 #: Only shingles with a hash below this share of all hashes are counted; the
 #: others are treated like frequent ones.
 COUNTED = 0.5
