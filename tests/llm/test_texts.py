@@ -213,13 +213,19 @@ def test_base_score_and_attention_window(docs):
         assert (row["n_tokens"], row["n_known"]) == (len(own), sum(counts[w] > 0 for w in own)) and row["score"] < 0
 
 
+def test_attention_beats_word_counts_on_held_out_documents(spark, sf001):
+    held = scoring.document_scores(spark, sf001).where("held_out AND n_tokens > 20").toPandas()
+    assert held["score"].sum() > held["base_score"].sum()
+    assert (held["score"] > held["base_score"]).mean() > 0.9
+
+
 def test_attention_sees_no_later_ids():
     model = scoring.Attention()
     draw = np.random.default_rng(2)
     model.match, model.value = (draw.normal(size=(scoring.CLASSES,) * 2).astype(np.float32) for _ in range(2))
     x = draw.integers(0, scoring.CLASSES, (1, scoring.WINDOW))
-    y = np.concatenate([x[:, :40], (x[:, 40:] + 1) % scoring.CLASSES], axis=1)
-    assert np.allclose(model.forward(x)[0][:, :40], model.forward(y)[0][:, :40])
+    y = np.concatenate([x[:, :20], (x[:, 20:] + 1) % scoring.CLASSES], axis=1)
+    assert np.allclose(model.forward(x)[0][:, :20], model.forward(y)[0][:, :20])
 
 
 @pytest.mark.parametrize("job", [
