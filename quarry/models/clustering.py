@@ -30,12 +30,12 @@ def kmeans_assign(
     """Fit Euclidean k-means and label every row (its columns carried).
 
     The fit makes one pass per iteration, so it reads a cached copy of the
-    feature column alone (spread over all cores when it has fewer partitions
-    than that), kept only while the fit runs; the labels are then computed
-    from ``df`` itself in one more pass.
+    different feature vectors, weighted by how many rows have them, kept only
+    while the fit runs; the labels are then computed from ``df`` itself in one
+    more pass.
     """
-    with cached(df.select(features)) as fit_rows:
-        km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol=prediction)
+    with cached(df.groupBy(features).agg(F.count("*").cast("double").alias("weight"))) as fit_rows:
+        km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol=prediction, weightCol="weight")
         model = km.fit(fit_rows)
     return model, model.transform(df)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.filters import drop_incomplete
-from quarry.operators.sampling import spread_over_cores
+from quarry.operators.sampling import fixed_layout
 
 
 def assemble_features(
@@ -48,24 +48,19 @@ def cached(df: DataFrame):
     scores read it several times; released on exit. Lost blocks are
     recomputed from the lineage, so executors may come and go.
 
-    The table is materialised once on entry. If it then has fewer
-    partitions than cores, the cached copy is spread over all of them (a
-    shuffle of cached rows, not of the source), so every pass of an
-    iterative fit uses the whole cluster; a large table is kept as it is."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    spread = None
+    The kept copy has a layout that depends on its rows alone, so that seeded
+    fits give the same model on any cluster."""
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = None
     try:
+        kept = fixed_layout(source, source.count()).persist(StorageLevel.MEMORY_AND_DISK)
         kept.count()
-        wider = spread_over_cores(kept)
-        if wider is not kept:
-            spread = wider.persist(StorageLevel.MEMORY_AND_DISK)
-            spread.count()
-            kept.unpersist()
-        yield spread if spread is not None else kept
+        source.unpersist()
+        yield kept
     finally:
-        kept.unpersist()
-        if spread is not None:
-            spread.unpersist()
+        source.unpersist()
+        if kept is not None:
+            kept.unpersist()
 
 
 def features_as_array(df: DataFrame, features: str = "features") -> DataFrame:

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.measures import keyed_uniform
 
+#: Rows per partition of a table laid out for a fit, and the most partitions
+#: (beyond them, partitions hold more rows).
+LAYOUT_ROWS = 32_768
+MOST_LAYOUT_PARTS = 10_000
+
 
 def head_rows(df: DataFrame, n: int = 10_000, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows; with ``order_by`` (NULLs first) repeatable.
@@ -82,20 +87,14 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when it has fewer partitions than cores.
-
-    Iterative fits pass over their table many times with one task per
-    partition, so a table read from a few large row groups would leave most
-    cores idle on every pass. A table with at least as many partitions as
-    the cluster has cores (any large input) is returned as it is, adding no
-    shuffle.
+def fixed_layout(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, of ``rows`` rows, in a layout that its content alone decides.
 
-    Reading the partition count of a table that ends in a shuffle runs that
-    shuffle under adaptive execution, so pass a scan or a persisted,
-    materialised table (as :func:`quarry.models.features.cached` does).
+    Seeded fits draw per partition, so the same rows in another layout give
+    another model. Rows are dealt by a hash of all columns and sorted by it,
+    in partitions of about ``LAYOUT_ROWS`` rows, whatever the files, the
+    cluster or the order the rows came in.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    key = F.xxhash64(*df.columns)
+    parts = min(rows // LAYOUT_ROWS + 1, MOST_LAYOUT_PARTS)
+    return df.repartition(parts, key).sortWithinPartitions(key)

@@ -83,6 +83,24 @@ def price_anomalies(spark: SparkSession, base_dir: str, n: int = 14, k: float =
     return flag_change_anomalies(clean, "ticker", "timestamp", "open", n, k).select(*ANOMALY_OUTPUT)
 
 
+def anomaly_context(spark: SparkSession, base_dir: str, n: int = 14, k: float = 3.0) -> DataFrame:
+    """Each price anomaly with the ``n``-row change that led into it.
+
+    ``opposite`` tells a correction of an earlier move (true) from a sudden
+    one (false); it is NULL where the ticker has too few rows before.
+    """
+    clean = drop_incomplete(current_quotes(_quotes(spark, base_dir)))
+    return anomalies_in_context(clean, n, k)
+
+
+def anomalies_in_context(quotes: DataFrame, n: int = 14, k: float = 3.0) -> DataFrame:
+    """The anomalies of ``quotes`` (one row per ticker and day) in context."""
+    led = series_change(quotes, "ticker", "timestamp", "open", n, "backward", "open_before", "change_before")
+    found = flag_change_anomalies(led, "ticker", "timestamp", "open", n, k)
+    opposite = F.signum("change_before") * F.signum("change") < 0
+    return found.select("ticker", "timestamp", "open", "open_before", "change_before", "change", opposite.alias("opposite"))
+
+
 SPLIT_ANOMALY_OUTPUT = [
     "ticker", "timestamp", "open", "adjusted_open", "open_later", "change", "mean", "stddev", "lower", "upper",
 ]
@@ -360,6 +378,15 @@ FROM limited
 WHERE stddev > 0 AND (change < mean - 3 * stddev OR change > mean + 3 * stddev)
 """
 
+ANOMALY_CONTEXT_SQL = "WITH anomalies AS (" + PRICE_ANOMALIES_SQL + "), " + _COMPLETE_SQL + r""",
+earlier AS (
+  SELECT ticker, "timestamp", lag(open, 14) OVER (PARTITION BY ticker ORDER BY "timestamp") AS open_before
+  FROM changes)
+SELECT ticker, "timestamp", open, open_before, open - open_before AS change_before, change,
+       (open - open_before > 0 AND change < 0) OR (open - open_before < 0 AND change > 0) AS opposite
+FROM anomalies JOIN earlier USING (ticker, "timestamp")
+"""
+
 CHANGE_MEAN_STDDEV_SQL = "WITH " + _COMPLETE_SQL + r"""
 SELECT ticker, count(*) AS n_changes, avg(open_later - open) AS mean,
        stddev_samp(open_later - open) AS stddev,

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_timestamp
-from quarry.functions.paths import relative_path, source_path
-from quarry.sources.csv import EMPTY_IS_NULL, TRIP_SCHEMA
+from quarry.functions.paths import relative_path
+from quarry.sources.csv import TRIP_SCHEMA, csv_stream_typed
 from quarry.streaming.runner import run_available
 
 TRIP_COLUMNS = [*TRIP_SCHEMA.names, "source_file"]
@@ -25,12 +25,10 @@ def trip_file_stream(
     spark: SparkSession, pattern: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Headed 18-column trip CSV files under ``pattern`` as a stream, oldest
-    file first, with ``source_file`` relative to ``root``."""
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("header", True).option("latestFirst", False).options(**EMPTY_IS_NULL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.csv(pattern)
-    return raw.withColumn("source_file", relative_path(source_path(), root)).select(*TRIP_COLUMNS)
+    file first, with ``source_file`` relative to ``root``. A file with another
+    header fails the stream."""
+    raw = csv_stream_typed(spark, pattern, TRIP_SCHEMA, with_source=True, files_per_batch=files_per_batch)
+    return raw.withColumn("source_file", relative_path(F.col("source_file"), root)).select(*TRIP_COLUMNS)
 
 
 def zone_hour_counts(trips: DataFrame) -> DataFrame:

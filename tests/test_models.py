@@ -9,8 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from quarry.models.clustering import cluster_cost, cluster_profile, cluster_silhouette, kmeans_assign
-from quarry.models.features import assemble_features, index_features, index_labels
-from quarry.models.regression import glm_fit
+from quarry.models.classification import tree_classify
+from quarry.models.features import assemble_features, cached, index_features, index_labels
+from quarry.models.regression import glm_fit, glm_tune
 from quarry.plans import models as M
 from quarry.plans.trips import with_pickup
 from tests.frames import assert_same_rows
@@ -147,6 +148,21 @@ def test_kmeans_and_silhouette_small_cases(spark):
     assert cluster_silhouette(three).first()["silhouette"] == pytest.approx(0.640513, rel=1e-5)
 
 
+def test_models_do_not_depend_on_the_partition_layout(spark, sf001):
+    trips = spark.read.parquet(f"{sf001}/taxi_trips.parquet").where("payment_type IN (1, 2)")
+    table = assemble_features(trips, ["trip_distance", "fare_amount", "tip_amount"], label="payment_type").select("features", (F.col("label") - 1).alias("label"))
+    found = []
+    for parts in (1, 4, 8):
+        rows = table.repartition(parts)
+        centres = np.array(kmeans_assign(rows, 5, seed=3)[0].clusterCenters())
+        with cached(rows) as kept:
+            settings = [tuple(r) for r in glm_tune(kept)[1].select("validation_rmse", "chosen").collect()]
+            tree = tree_classify(kept, kept, ["1", "2"], label="label")[0].toDebugString.split("\n", 1)[1]
+        found.append((centres, np.array(settings), tree))
+    for centres, settings, tree in found[1:]:
+        assert np.allclose(centres, found[0][0]) and np.allclose(settings, found[0][1]) and tree == found[0][2]
+
+
 def test_trip_clusters_are_nearest_and_centres_are_means(spark, sf001):
     labelled = M.trip_clusters(spark, sf001)
     centres = {(r["cluster"], r["feature"]): r["value"] for r in M.kmeans_centers(spark, sf001).collect()}

@@ -13,6 +13,7 @@ from tests.frames import assert_same_rows
 
 CASES = [
     (Q.price_anomalies, Q.PRICE_ANOMALIES_SQL),
+    (Q.anomaly_context, Q.ANOMALY_CONTEXT_SQL),
     (Q.change_mean_stddev, Q.CHANGE_MEAN_STDDEV_SQL),
     (Q.price_features, Q.PRICE_FEATURES_SQL),
     (Q.series_lag, Q.SERIES_LAG_SQL),
@@ -72,6 +73,14 @@ def test_anomaly_small_cases(spark):
     assert flag_change_anomalies(_series(spark, list(range(15))), "ticker", "timestamp").count() == 0
 
 
+def test_correction_and_sudden_rise_are_told_apart(spark):
+    # A made-up series: a spike that falls back, then a rise that stays.
+    values = [50.0] * 100 + [90.0] + [50.0] * 99 + [95.0] * 14
+    rows = Q.anomalies_in_context(_series(spark, values), k=2.0).collect()
+    days = {(r["timestamp"] - dt.date(2020, 1, 1)).days: (r["change_before"], r["change"], r["opposite"]) for r in rows}
+    assert days[100] == (40.0, -40.0, True) and days[199] == (0.0, 45.0, False)
+
+
 def test_anomaly_plan_has_one_exchange_and_no_python(spark, sf001):
     df = Q.price_anomalies(spark, sf001)
     df.collect()

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.columns import add_row_id
-from quarry.operators.sampling import spread_over_cores
 from quarry.plans import trips as T
 from quarry.sources.sinks import csv_sink
 from tests.frames import assert_same_rows
@@ -123,16 +122,6 @@ def test_rebalance_spreads_rows_evenly(spark, sf001):
     assert max(sizes) - min(sizes) <= 1
 
 
-def test_spread_over_cores_only_when_partitions_are_few(spark):
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 1000, numPartitions=1)
-    spread = spread_over_cores(few)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_over_cores(many) is many
-
-
 def test_export_refuses_existing_path(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "x int, y string")
     path = str(tmp_path / "out")
