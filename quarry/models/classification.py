@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import pearson
+from quarry.workspace import shared_dir
 
 
 def tree_classify(
@@ -66,9 +67,22 @@ def tree_summary(model: DecisionTreeClassificationModel, spark) -> DataFrame:
     )
 
 
-# Most distinct predicted values a scorer accepts; predictions name classes,
-# so this bounds the class list brought to the driver.
-MAX_CLASSES = 10_000
+def class_indexes(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """``_v`` and ``_i``: every class value and its index from 0.
+
+    Classes are numbered by falling label frequency, ties in text order, so
+    values that are only predicted come last. The numbering runs in parallel:
+    each range of the sorted classes counts on from the ranges before it.
+    """
+    value = lambda name, n: F.struct(F.col(name).cast("string").alias("_v"), F.lit(n).alias("n"))
+    seen = df.select(F.inline(F.array(value(label, 1), value(prediction, 0)))).where("_v IS NOT NULL")
+    order = [F.col("n").desc(), F.col("_v")]
+    classes = seen.groupBy("_v").agg(F.sum("n").alias("n")).repartitionByRange(*order)
+    classes = classes.withColumn("part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = classes.groupBy("part").agg(F.count("*").alias("size")).select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    return classes.withColumn("number", number).join(starts, "part").select("_v", (F.col("start") + F.col("number")).alias("_i"))
 
 
 def score_predicted_values(df: DataFrame, label: str, prediction: str) -> DataFrame:
@@ -78,19 +92,8 @@ def score_predicted_values(df: DataFrame, label: str, prediction: str) -> DataFr
     predicted value never seen among labels takes the next free index (in
     text order). Returns n, accuracy, error and the index correlation.
     """
-    from pyspark.ml.feature import StringIndexer
-
-    labels = list(StringIndexer(inputCol=label, outputCol="_li", stringOrderType="frequencyDesc").fit(df).labels)
-    predicted = (
-        df.select(F.col(prediction).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
-        .limit(MAX_CLASSES + 1).collect()
-    )
-    if len(predicted) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct predicted values")
-    known = set(labels)
-    classes = labels + sorted(r["v"] for r in predicted if r["v"] not in known)
-    codes = df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(classes)], "_v string, _i int")
-    codes = F.broadcast(codes)
+    shared_dir(df.sparkSession)
+    codes = class_indexes(df, label, prediction)
     lab = codes.select(F.col("_v").alias("_lv"), F.col("_i").alias("label_index"))
     pre = codes.select(F.col("_v").alias("_pv"), F.col("_i").alias("prediction_index"))
     indexed = (

@@ -9,6 +9,8 @@ from quarry.functions.parsing import parse_currency, parse_timestamp
 from quarry.plans import quotes, trips
 from quarry.sources.csv import EMPTY_IS_NULL, csv_scan_typed
 from quarry.sources.sinks import csv_sink
+from quarry.streaming.quotes import quote_file_stream
+from quarry.streaming.trips import trip_file_stream
 
 
 def test_export_keeps_odd_texts(spark, tmp_path):
@@ -30,6 +32,15 @@ def test_wrong_header_fails_whatever_is_read(spark, tmp_path):
         df.count()
 
 
+def test_wrong_header_fails_file_streams(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,wrong\n1,2\n")
+    streams = [quote_file_stream(spark, f"{tmp_path}/*.csv").select("ticker"), trip_file_stream(spark, f"{tmp_path}/*.csv", str(tmp_path)).select("source_file")]
+    for number, stream in enumerate(streams):
+        writer = stream.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/c{number}")
+        with pytest.raises(Exception, match="(?i)header"):
+            writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def test_trailing_newline_is_no_number_or_time(spark):
     df = spark.createDataFrame([("1.5\n", "2019-01-01 10:00:00\n")], "m string, t string")
     assert tuple(df.select(parse_currency("m"), parse_timestamp("t")).first()) == (None, None)

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from quarry.models.clustering import cluster_cost, cluster_profile, cluster_silhouette, kmeans_assign
-from quarry.models.classification import tree_classify
+from quarry.models.classification import score_predicted_values, tree_classify
 from quarry.models.features import assemble_features, cached, index_features, index_labels
 from quarry.models.regression import glm_fit, glm_tune
 from quarry.plans import models as M
@@ -148,6 +148,16 @@ def test_kmeans_and_silhouette_small_cases(spark):
     assert cluster_silhouette(three).first()["silhouette"] == pytest.approx(0.640513, rel=1e-5)
 
 
+def test_many_predicted_values_are_scored(spark):
+    ids = spark.range(12_000)
+    rows = ids.select(F.lpad(F.col("id").cast("string"), 5, "0").alias("label")).withColumn("prediction", F.col("label"))
+    score = score_predicted_values(rows, "label", "prediction").first()
+    assert (score["n"], score["accuracy"]) == (12_000, 1.0) and score["r"] == pytest.approx(1.0)
+    # Indexes: b 0, a 1, c 2 (only predicted).
+    few = spark.createDataFrame([("b", "b"), ("b", "c"), ("a", "a")], "label string, prediction string")
+    assert score_predicted_values(few, "label", "prediction").first()["r"] == pytest.approx(np.corrcoef([0, 0, 1], [0, 2, 1])[0, 1])
+
+
 def test_models_do_not_depend_on_the_partition_layout(spark, sf001):
     trips = spark.read.parquet(f"{sf001}/taxi_trips.parquet").where("payment_type IN (1, 2)")
     table = assemble_features(trips, ["trip_distance", "fare_amount", "tip_amount"], label="payment_type").select("features", (F.col("label") - 1).alias("label"))
