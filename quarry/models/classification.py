@@ -19,10 +19,14 @@ def tree_classify(
     label: str = "label_index",
     max_depth: int = 5,
     max_bins: int = 32,
+    min_rows: int = 100,
     seed: int = 1,
 ) -> tuple[DecisionTreeClassificationModel, DataFrame]:
     """Fit a Gini decision tree on ``train`` and predict ``test``.
 
+    Every leaf holds at least ``min_rows`` rows: the most frequent class of
+    fewer is often chance, and such leaves do worse on new rows than none.
+
     ``labels`` are the class values in index order (from the label
     indexer); predictions are restored to them as ``predicted_value``.
     """
@@ -32,6 +36,7 @@ def tree_classify(
         impurity="gini",
         maxDepth=max_depth,
         maxBins=max_bins,
+        minInstancesPerNode=min_rows,
         seed=seed,
     )
     model = tree.fit(train)
