@@ -51,25 +51,28 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     for blank in "\t\n\x0b\f\r":
         texts = pc.replace_substring(texts, blank, " ")
-    split = pc.split_pattern(texts, " ")
+    # Lowers A-Z alone. It garbles slices of arrays, which ``texts`` no longer is.
+    split = pc.split_pattern(pc.ascii_lower(texts), " ")
     words = split.flatten()
     full = pc.not_equal(words, "")
     before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
     ends = before[np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)]
     words = words.filter(full).dictionary_encode()
-    # Lower-casing bytes changes A-Z alone.
-    lower = (word.lower() for word in words.dictionary.cast(pa.large_binary()).to_pylist())
-    known = np.fromiter(map(xxhash.xxh3_64_intdigest, lower), np.uint64, len(words.dictionary))
+    distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+    known = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     hashes = known[words.indices.to_numpy()]
-    runs = hashes[: max(len(hashes) - WORDS + 1, 0)].copy()
-    for k in range(1, WORDS):
-        runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[k : len(runs) + k]
-    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    runs ^= runs >> np.uint64(31)
+    # Runs of two, four and five words; each place has a factor of its own.
+    two = hashes[:-1] * np.uint64(0xBF58476D1CE4E5B9) + hashes[1:]
+    four = two[:-2] * np.uint64(0x94D049BB133111EB) + two[2:]
+    runs = four[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[WORDS - 1 :]
+    runs ^= runs >> np.uint64(32)
+    runs *= np.uint64(0xD6E8FEB86659FD93)
+    runs ^= runs >> np.uint64(32)
     sets = []
     for n, end in zip(np.diff(ends, prepend=0), ends):
         if n >= WORDS:
-            sets.append(np.unique(runs[end - n : end - WORDS + 1]))
+            own = np.sort(runs[end - n : end - WORDS + 1])
+            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
         else:
             whole = [xxhash.xxh3_64_intdigest(hashes[end - n : end].tobytes(), seed=1)] if n else []
             sets.append(np.array(whole, np.uint64))
