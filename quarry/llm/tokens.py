@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -45,7 +46,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {"": []}
+        self.known: dict[str, bytes] = {"": b""}
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -54,8 +55,8 @@ class Encoder:
             cls._by_path[path] = cls(path)
         return cls._by_path[path]
 
-    def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``pieces`` in a row and where each one ends.
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each of ``pieces``, four bytes an id.
 
         Marks at a piece's end are no part of its last word, so words are
         remembered without them.
@@ -64,13 +65,12 @@ class Encoder:
         words = [w if w[-1:].isalnum() else p for w, p in zip(words, pieces)]
         marks = [p[len(w) :] for w, p in zip(words, pieces)]
         if len(self.known) > MAX_WORDS:
-            self.known = {"": []}
+            self.known = {"": b""}
         known = self.known
         if fresh := list({*words, *marks}.difference(known)):
-            known.update(zip(fresh, (e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False))))
-        found = [known[w] + known[m] if m else known[w] for w, m in zip(words, marks)]
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, ends[-1] if len(ends) else 0), ends
+            encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+            known.update(zip(fresh, (array("I", e.ids).tobytes() for e in encoded)))
+        return [known[w] + known[m] if m else known[w] for w, m in zip(words, marks)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``END_ID``, and id counts.
@@ -88,7 +88,8 @@ class Encoder:
         own = [_BEFORE_WORD.split(t) for t in texts.take(pa.array(wide)).to_pylist()]
         openings = [o[0] for o in own] + parts.take(pa.array(first)).to_pylist()
         inner = parts.dictionary.to_pylist()
-        ids, ends = self._pieces([" " + p for p in inner] + openings + [" " + p for o in own for p in o[1:]])
+        found = self._pieces([" " + p for p in inner] + openings + [" " + p for o in own for p in o[1:]])
+        found.append(np.uint32(END_ID).tobytes())
         code = parts.indices.to_numpy().astype(np.int64)
         code[first] = len(inner) + len(own) + np.arange(len(texts))
         if len(wide):
@@ -98,12 +99,12 @@ class Encoder:
                 pieces[text] = np.concatenate([[len(inner) + n], np.arange(at, at + len(o) - 1)])
                 at += len(o) - 1
             code, counts = np.concatenate(pieces), np.array(list(map(len, pieces)))
-        lengths = np.diff(ends, prepend=0)
-        starts, lengths = (ends - lengths)[code], lengths[code]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        flat = ids[np.repeat(starts - before[:-1], lengths) + np.arange(before[-1])]
-        text_ends = before[np.cumsum(counts)]
-        return np.insert(flat, text_ends, END_ID), np.diff(text_ends, prepend=0) + 1
+        text_ends = np.cumsum(counts)
+        code = np.insert(code, text_ends, len(found) - 1)
+        run = pa.array(found, pa.large_binary()).take(pa.array(code))
+        _, offsets, data = run.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(run) + 1)[text_ends + np.arange(1, len(texts) + 1)] // 4
+        return np.frombuffer(data, np.uint32, ends[-1]), np.diff(ends, prepend=0)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
