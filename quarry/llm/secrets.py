@@ -27,7 +27,7 @@ STRONG = {
 #: Kinds reported only next to their complement.
 WEAK = {
     "account": r"""(?i:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]{3,}""",
-    "key": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+    "key": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
     "endpoint": r"(?i:https?|ftp|jdbc:[a-z]+)://[A-Za-z0-9.-]+(?::[0-9]+)?",
 }
 #: What each kind can be in a credential: who, by what secret, and where.

@@ -193,6 +193,14 @@ def test_secret_parts_need_their_complement(spark):
     assert spans == {0: "account:2:11,key:16:56,endpoint:60:84", 1: "", 2: "", 3: "assign:9:22", 4: ""}
 
 
+def test_key_directly_after_an_equals_sign(spark):
+    # Made-up credentials.
+    key = "AbCdEfGhIj0123456789AbCdEfGhIj0123456789"
+    text = f"AWS_ACCESS_KEY_ID=AKIA{'B' * 16}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    spans = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["spans"]
+    assert [text[s["start"] : s["end"]] for s in spans] == ["AKIA" + "B" * 16, key]
+
+
 def test_mix_meets_targets(docs):
     sized = mixing.sized_documents(docs)
     thresholds = {r["source"]: r for r in mixing.source_thresholds(sized).collect()}
