@@ -65,16 +65,19 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
 def linked(found: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``row`` and ``weak``: the weak spans whose complements lie in the scope.
 
-    An interval join: each weak span looks in the three stretches of the text
-    around it, so a document's spans are never all paired with each other.
+    An interval join: texts are cut into stretches as long as the scope. Each
+    part stands in all stretches that it touches, and each weak span looks in
+    all that its surroundings touch, so a document's spans are never all paired
+    with each other. Two parts meet only in the first stretch they share.
     """
     parts = found.select("row", F.inline(F.concat("strong", "weak")))
     role = F.element_at(F.array(*[F.lit(ROLES[k]) for k in KINDS]), F.col("kind") + 1)
-    stretch = F.floor(F.col("start") / scope)
-    near = parts.select("row", role.alias("role"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), stretch.alias("stretch"))
-    weak = parts.where(F.col("kind") >= len(STRONG)).withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    near = parts.select("row", role.alias("role"), F.col("start").alias("other_start"), F.col("end").alias("other_end"), first.alias("other_first"), F.explode(F.sequence(first, last)).alias("stretch"))
+    weak = parts.where(F.col("kind") >= len(STRONG)).withColumn("first", first - 1).withColumn("stretch", F.explode(F.sequence(first - 1, last + 1)))
     close = (F.col("other_start") - F.col("end") <= scope) & (F.col("start") - F.col("other_end") <= scope)
-    roles = weak.join(near, ["row", "stretch"]).where(close).groupBy("row", "start", "kind", "end").agg(F.collect_set("role").alias("roles"))
+    once = F.col("stretch") == F.greatest("first", "other_first")
+    roles = weak.join(near, ["row", "stretch"]).where(close & once).groupBy("row", "start", "kind", "end").agg(F.collect_set("role").alias("roles"))
     needs = F.element_at(F.array(*[F.array(*map(F.lit, NEEDS.get(k, []))).cast("array<string>") for k in KINDS]), F.col("kind") + 1)
     complete = roles.where(F.size(F.array_except(needs, "roles")) == 0)
     return complete.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("weak"))

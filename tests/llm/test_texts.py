@@ -201,6 +201,17 @@ def test_key_directly_after_an_equals_sign(spark):
     assert [text[s["start"] : s["end"]] for s in spans] == ["AKIA" + "B" * 16, key]
 
 
+def test_secret_parts_are_linked_wherever_they_stand(spark):
+    # Made-up credentials.
+    who, key = "AKIA" + "B" * 16, "AbCdEfGhIj0123456789AbCdEfGhIj0123456789"
+    texts = ["." * n + f" {who}" + " " * 190 + key for n in range(200)]
+    texts += [f"token={'x' * 700} user: bob", f"user: bob token={'x' * 700}", who + " " * 201 + key]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kinds = {r["doc_id"]: [secrets.KINDS[s["kind"]] for s in r["spans"]] for r in found.collect()}
+    assert all(kinds[n] == ["access", "key"] for n in range(200))
+    assert [kinds[n] for n in range(200, 203)] == [["assign", "account"], ["account", "assign"], ["access"]]
+
+
 def test_mix_meets_targets(docs):
     sized = mixing.sized_documents(docs)
     thresholds = {r["source"]: r for r in mixing.source_thresholds(sized).collect()}
