@@ -3,15 +3,18 @@
 Each rule rejects documents above a cutoff of one measure, such as the share of
 repeated lines. Cutoffs come from labelled documents: of a fixed list, a rule
 takes the strictest one for which an exact binomial test shows that it rejects
-at most 0.25 % of good documents. The test is made per stratum of text length and
+at most 1 % of good documents. The test is made per stratum of text length and
 corrected for all tests together, so with 95 % confidence no rule exceeds the
-limit in any stratum. Where labels are too few to show this, the rule is off.
+limit in any stratum. A stratum with too few good labels to show this is tested
+together with its neighbours, and the limit then holds for them as a whole.
+Rules that no cutoff makes safe are off and logged as warnings.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,9 @@ CUTOFFS = {
 }
 #: Largest share of good documents that a rule may reject, and the chance that
 #: any chosen cutoff exceeds it.
-FALSE_REJECTIONS, ERROR = 0.0025, 0.05
+FALSE_REJECTIONS, ERROR = 0.01, 0.05
+
+log = logging.getLogger(__name__)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -136,12 +141,23 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.exp(first) * F.aggregate(terms, start, step)["total"]).otherwise(1.0)
 
 
+def joined_strata(sizes: Sequence[int], least: int) -> list[int]:
+    """The group of each stratum, where neighbours are joined until every group
+    has ``least`` good labels, or all strata are one group."""
+    groups, held = [], 0
+    for size in sizes:
+        groups.append(groups[-1] + (held >= least) if groups else 0)
+        held = size + (held if held < least else 0)
+    return [min(g, groups[-1] - 1) for g in groups] if held < least and groups[-1] else groups
+
+
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = FALSE_REJECTIONS, error: float = ERROR) -> dict[tuple[int, str], float]:
     """The strictest safe cutoff per stratum and rule, where there is one.
 
     ``measured`` has the column ``measures`` (:func:`text_measures`); ``labels`` says
     which ``doc_id`` are good (``quality`` 1). All labelled rows are used. The
-    result has at most strata times rules entries.
+    result has at most strata times rules entries; a warning names each rule that
+    is off and the texts it is off for.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     held = measured.join(good.select("doc_id"), "doc_id", "left_semi").where(~base_failed(F.col("measures")))
@@ -150,10 +166,19 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = FALSE_
         F.count("*").alias("n"),
         F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(float(c)).alias("cutoff"), F.count_if(measure(F.col("measures"), r) > c).alias("k")) for r, c in tried]).alias("tests"),
     )
-    tests = counts.select("stratum", "n", F.inline("tests"))
-    safe = binomial_tail(F.col("k"), F.col("n"), limit) <= error / (len(tried) * len(STRATA))
-    chosen = tests.where(safe).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return {(r["stratum"], r["rule"]): r["cutoff"] for r in chosen.collect()}
+    counts = stored(counts, "label-counts")
+    found = {r["stratum"]: r["n"] for r in counts.select("stratum", "n").collect()}
+    sizes = [found.get(number, 0) for number in range(len(STRATA))]
+    chance = error / (len(tried) * len(STRATA))
+    # With fewer good labels, not even a cutoff that rejects none of them passes the test.
+    groups = joined_strata(sizes, math.ceil(math.log(chance) / math.log1p(-limit)))
+    group = F.get(F.array(*map(F.lit, groups)), F.col("stratum")).alias("group")
+    tests = counts.select(group, "n", F.inline("tests")).groupBy("group", "rule", "cutoff").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    safe = binomial_tail(F.col("k"), F.col("n"), limit) <= chance
+    chosen = {(r["group"], r["rule"]): r["cutoff"] for r in tests.where(safe).groupBy("group", "rule").agg(F.min("cutoff").alias("cutoff")).collect()}
+    for number, rule in ((n, r) for n in range(len(STRATA)) for r in CUTOFFS if (groups[n], r) not in chosen):
+        log.warning("%s is off for texts of %d words and more, up to the next stratum: no cutoff is safe by %d good labels", rule, STRATA[number], sum(s for s, g in zip(sizes, groups) if g == groups[number]))
+    return {(n, rule): chosen[g, rule] for n, g in enumerate(groups) for rule in CUTOFFS if (g, rule) in chosen}
 
 
 def passes(measures: Column, cutoffs: dict[tuple[int, str], float]) -> Column:

@@ -184,6 +184,20 @@ def test_cutoff_needs_enough_good_labels(spark):
     assert quality.choose_cutoffs(measured, labels.limit(500)) == {}
 
 
+def test_labels_of_neighbouring_strata_are_joined(spark, caplog):
+    # Made-up measures: every good document has few symbols, and no stratum has enough of them.
+    row = "named_struct('n_words', if(id < 400, 20L, 100L), 'word_chars', 500L, 'n_symbols', 1L, 'n_lines', 5L, 'n_dup_lines', 0L, 'n_repeat_words', 0L)"
+    measured = spark.range(900).selectExpr("id AS doc_id", f"{row} AS measures")
+    labels = spark.range(900).selectExpr("id AS doc_id", "1 AS quality")
+    cutoffs = quality.choose_cutoffs(measured, labels)
+    assert cutoffs[0, "symbol_share"] == cutoffs[1, "symbol_share"] == 0.02
+    assert "is off" not in caplog.text
+    assert quality.choose_cutoffs(measured, labels.where("doc_id < 300")) == {}
+    assert caplog.text.count("is off") == len(quality.CUTOFFS) * len(quality.STRATA)
+    assert quality.joined_strata([166, 1200, 1500, 464], 795) == [0, 0, 1, 1]
+    assert quality.joined_strata([800, 10, 10, 900], 795) == [0, 1, 1, 1]
+
+
 def test_secret_parts_need_their_complement(spark):
     # Made-up credentials.
     key = "AbCdEfGhIj0123456789AbCdEfGhIj0123456789"
