@@ -1,14 +1,17 @@
 """Turns raw documents into packed training sequences.
 
 Each stage reads what the one before kept, as Parquet, and leaves the columns
-of ``documents`` as they are; the last one returns the packed pieces.
+of ``documents`` as they are; the last one returns the packed pieces with their
+ids.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, mixing, near_dedup, packing, quality
+from quarry.llm.tokens import vocabulary_path
 from quarry.sources.tables import read_table
 from quarry.workspace import run_dir
 
@@ -34,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
-    return packing.packed_pieces(docs)
+    """Packs the documents into training sequences, with a CRC-32 of each piece."""
+    return packing.pack_documents(docs, vocabulary_path()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality, scoring, secrets, token_files
 from quarry.llm.tokens import Encoder, vocabulary_path
 
@@ -75,6 +76,13 @@ def test_packing_places_every_id_once(docs, ids):
     assert all(n == 1024 for s, n in filled.items() if s < max(filled))
 
 
+def test_pipeline_returns_the_packed_ids(spark, docs, ids):
+    run = [i for own in ids for i in own]
+    pieces = corpus_pipeline.pack(spark, docs.coalesce(1).orderBy("doc_id"), "").orderBy("sequence_id", "offset").collect()
+    assert np.frombuffer(b"".join(p["ids"] for p in pieces), "<u4").tolist() == run
+    assert all(p["ids_crc32"] == zlib.crc32(p["ids"]) for p in pieces)
+
+
 def test_token_files_round_trip(docs, ids, tmp_path):
     files = token_files.write_token_files(docs, vocabulary_path(), str(tmp_path))
     rows = {r["doc_id"]: r for r in token_files.read_token_files(files).collect()}
