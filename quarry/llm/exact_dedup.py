@@ -102,15 +102,25 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal documents, repeated rows
-    included."""
-    ids = exact_groups(docs).groupBy("doc_id").agg(F.count_if("kept").alias("n_kept"))
-    ids = stored(ids.where("n_kept != 1"), "copies")
+    included.
+
+    Where several rows share a ``doc_id`` or have none, the digests of their
+    texts tell them apart, so each different text stays once.
+    """
+    groups = stored(exact_groups(docs).select("doc_id", "digest", "kept"), "text-groups")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.count_if("kept").alias("n_kept"))
+    ids = stored(ids.where("n_rows > 1 OR n_kept = 0"), "copies")
     single = docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
-    twice = ids.where("n_kept > 1")
-    if twice.isEmpty():
+    shared = ids.where("n_kept > 0").select(F.col("doc_id").alias("shared_id"))
+    if shared.isEmpty():
         return single
-    repeated = docs.join(twice, docs["doc_id"].eqNullSafe(twice["doc_id"]), "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+    kept = groups.where("kept").join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left_semi")
+    kept = kept.select(F.col("doc_id").alias("keep_id"), F.col("digest").alias("keep_digest"))
+    digest = F.unhex(F.sha2(without_white_space(docs["text"]), 256))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), digest.alias("digest"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("keep_digest"))
+    longest = F.max_by("row", F.coalesce(F.length("row.text"), F.lit(0)))
+    return single.unionByName(rows.join(kept, same, "left_semi").groupBy("digest").agg(longest.alias("row")).select("row.*"))
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

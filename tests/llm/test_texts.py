@@ -123,6 +123,13 @@ def test_exact_groups(docs):
     assert exact_dedup.drop_copies(docs.union(docs)).count() == len(groups)
 
 
+def test_different_texts_stay_where_ids_are_shared_or_missing(spark):
+    rows = [(None, "a b"), (None, "ab"), (None, "c"), (1, "d"), (1, "e"), (1, "e"), (2, "f"), (3, "f"), (3, "g"), (4, "c"), (5, None), (6, "h")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] or "" for r in kept) == ["", "a b", "c", "d", "e", "f", "g", "h"]
+    assert (2, "f") in kept and (4, "c") in kept
+
+
 def test_near_groups_equal_all_pairs(docs):
     sets = []
     for text in _texts():
