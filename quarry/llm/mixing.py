@@ -92,7 +92,11 @@ def source_thresholds(
         last = level == LEVELS - 1
         reach = F.col("running") - (F.col("in_bucket") / 2 if last else 0)
         sums = sums.withColumn("running", running).join(state.select(F.col("source").alias("s"), "missing"), F.col("source").eqNullSafe(F.col("s")))
-        taken = sums.where(reach <= F.col("missing")).groupBy("s").agg(F.max("running").alias("below"), (F.max("bucket") + 1).alias("next"))
+        fits = reach <= F.col("missing")
+        after = F.max(F.when(fits, F.col("bucket") + 1))
+        # The next refinement splits the first bucket that is too large, which need not follow the last one that fits.
+        split = after if last else F.coalesce(F.min(F.when(~fits, F.col("bucket"))), after)
+        taken = sums.groupBy("s").agg(F.max(F.when(fits, F.col("running"))).alias("below"), split.alias("next"))
         state = state.join(taken, F.col("source").eqNullSafe(F.col("s")), "left").select(
             "source", "source_size", "target", "whole",
             (F.col("missing") - F.coalesce("below", F.lit(0))).alias("missing"),

@@ -250,6 +250,14 @@ def test_mix_meets_targets(docs):
     assert sorted(mixing.mix_documents(docs).select("doc_id").collect()) == sorted(mixing.mix_documents(docs.repartition(2)).select("doc_id").collect())
 
 
+def test_mix_of_few_long_documents_misses_by_half_of_one_at_most(spark):
+    sized = spark.range(5).selectExpr("'a' AS source", "20000L AS size", "id * 50000000000000 + 7 AS hash")
+    for share in (1.05, 1.15, 1.55, 1.95):
+        mix = mixing.with_repeats(sized, mixing.source_thresholds(sized, share=share))
+        taken, target = mix.selectExpr("sum(size * repeats)", "first(target)").first()
+        assert abs(taken - target) <= 10_000
+
+
 def test_base_score_and_attention_window(docs):
     texts = _texts()
     words = [re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in texts]
