@@ -42,6 +42,16 @@ def assemble_features(
     return VectorAssembler(inputCols=list(cols), outputCol=features).transform(cast)
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` as it is while a fit and its summary read it several times."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def cached(df: DataFrame):
     """Keep ``df`` persisted (memory, spilling to disk) while a fit and its

@@ -1,5 +1,6 @@
 """Ridge-penalised Gaussian linear models with MLlib, and their results as
-tables: coefficients, tests, fit summary, residuals, tuning and scores.
+tables: tests, fit summary and residuals. Fits that need no more than
+coefficients and scores come from :mod:`quarry.models.moments`.
 
 MLlib fits the Gaussian identity-link model from one distributed pass of
 moment sums; the driver only solves the small normal equations.
@@ -9,15 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.aggregates import pearson
-
 
 def glm_fit(
     df: DataFrame,
@@ -44,13 +41,6 @@ def glm_fit(
     return glm.fit(df)
 
 
-def glm_coefficients(spark: SparkSession, model: GeneralizedLinearRegressionModel, names: Sequence[str]) -> DataFrame:
-    """One row per term, the intercept last."""
-    rows = [(n, float(c)) for n, c in zip(names, model.coefficients.toArray())]
-    rows.append(("intercept", float(model.intercept)))
-    return spark.createDataFrame(rows, "term string, coefficient double")
-
-
 def glm_coefficient_tests(
     spark: SparkSession, model: GeneralizedLinearRegressionModel, names: Sequence[str]
 ) -> DataFrame:
@@ -95,52 +85,3 @@ def glm_residuals(model: GeneralizedLinearRegressionModel, df: DataFrame, label:
     """Each row with its prediction and ``label - prediction``; the row's
     own columns are carried through, so nothing is joined back."""
     return model.transform(df).withColumn("residual", F.col(label) - F.col("prediction"))
-
-
-def glm_tune(
-    train: DataFrame,
-    regs: Sequence[float] = (0.1, 0.01),
-    intercepts: Sequence[bool] = (False, True),
-    train_ratio: float = 0.8,
-    seed: int = 12345,
-    features: str = "features",
-    label: str = "label",
-    parallelism: int = 2,
-):
-    """Try every (penalty, intercept) on a seeded split of ``train`` and
-    refit the lowest-RMSE setting on all of ``train``.
-
-    Returns the tuning model and one row per setting with its validation
-    RMSE and whether it was chosen.
-    """
-    glm = GeneralizedLinearRegression(family="gaussian", link="identity", featuresCol=features, labelCol=label)
-    grid = ParamGridBuilder().addGrid(glm.regParam, list(regs)).addGrid(glm.fitIntercept, list(intercepts)).build()
-    tvs = TrainValidationSplit(
-        estimator=glm,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(metricName="rmse", labelCol=label),
-        trainRatio=train_ratio,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    tuned = tvs.fit(train)
-    metrics = list(tuned.validationMetrics)
-    best = min(range(len(metrics)), key=lambda i: metrics[i])
-    rows = [
-        (float(p[glm.regParam]), bool(p[glm.fitIntercept]), float(m), i == best)
-        for i, (p, m) in enumerate(zip(grid, metrics))
-    ]
-    table = train.sparkSession.createDataFrame(
-        rows, "reg_param double, fit_intercept boolean, validation_rmse double, chosen boolean"
-    )
-    return tuned, table
-
-
-def regression_score(model, test: DataFrame, label: str = "label") -> DataFrame:
-    """Held-out rows, RMSE and the correlation of label with prediction."""
-    pred = model.transform(test)
-    return pred.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg((F.col(label) - F.col("prediction")) ** 2)).alias("rmse"),
-        pearson(label, "prediction").alias("r"),
-    )

@@ -25,43 +25,11 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 RANK_BUCKETS = 200
 
 
-def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def group_count(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows per key."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-
-
 def group_measures(df: DataFrame, key: str | Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Several independent measures per key in one aggregation."""
     return df.groupBy(key).agg(*[c.alias(n) for n, c in measures.items()])
 
 
-def group_min(df: DataFrame, key, cols: Sequence[str]) -> DataFrame:
-    return group_measures(df, key, {f"min_{c}": F.min(c) for c in cols})
-
-
-def group_mean(df: DataFrame, key, cols: Sequence[str]) -> DataFrame:
-    return group_measures(df, key, {f"mean_{c}": F.avg(c) for c in cols})
-
-
-def group_max(df: DataFrame, key, cols: Sequence[str]) -> DataFrame:
-    return group_measures(df, key, {f"max_{c}": F.max(c) for c in cols})
-
-
-def group_mean_stddev(df: DataFrame, key, col: str) -> DataFrame:
-    """Mean and sample standard deviation per key, ignoring NULLs."""
-    return group_measures(df, key, {f"mean_{col}": F.avg(col), f"stddev_{col}": F.stddev_samp(col)})
-
-
-def distinct_values(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
-    cols = [cols] if isinstance(cols, str) else list(cols)
-    return df.select(*cols).distinct()
-
-
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
@@ -77,15 +45,16 @@ def _rows_per_column(df_one_row: DataFrame, cols: Sequence[str], fields: Sequenc
 def summary_stats(
     df: DataFrame,
     cols: Sequence[str] | None = None,
-    accuracy: int = 10_000,
+    sketch_size: int = 1_600,
     exact: bool = False,
 ) -> DataFrame:
     """Typed summary, one row per column, from a single pass.
 
     count, mean, sample stddev, min, approximate quartiles and max over the
-    column's non-NULL values. Quartiles come from ``percentile_approx`` with
-    rank error at most ``1/accuracy`` of the count, mergeable across tasks;
-    with ``exact`` they are discrete quantiles (:func:`exact_summary`).
+    column's non-NULL values. Quartiles are values of the column, from KLL
+    sketches that merge across tasks; their rank is off by about 0.2 % of the
+    count with the default size. With ``exact`` they are discrete quantiles
+    (:func:`exact_summary`).
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     if exact:
@@ -93,7 +62,7 @@ def summary_stats(
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
+        q = F.kll_sketch_agg_double(x, F.lit(sketch_size))
         aggs += [
             F.count(x).alias(f"count__{c}"),
             F.avg(x).alias(f"mean__{c}"),
@@ -112,9 +81,9 @@ def summary_stats(
                 F.col(f"mean__{c}"),
                 F.col(f"stddev__{c}"),
                 F.col(f"min__{c}"),
-                F.get(F.col(f"q__{c}"), 0).alias(f"p25__{c}"),
-                F.get(F.col(f"q__{c}"), 1).alias(f"p50__{c}"),
-                F.get(F.col(f"q__{c}"), 2).alias(f"p75__{c}"),
+                F.when(F.col(f"count__{c}") > 0, F.kll_sketch_get_quantile_double(f"q__{c}", F.lit(0.25))).alias(f"p25__{c}"),
+                F.when(F.col(f"count__{c}") > 0, F.kll_sketch_get_quantile_double(f"q__{c}", F.lit(0.50))).alias(f"p50__{c}"),
+                F.when(F.col(f"count__{c}") > 0, F.kll_sketch_get_quantile_double(f"q__{c}", F.lit(0.75))).alias(f"p75__{c}"),
                 F.col(f"max__{c}"),
             )
         ]
@@ -200,6 +169,48 @@ def discrete_quantiles(df: DataFrame, cols: Sequence[str], probs: Mapping[str, f
     )
 
 
+def grouped_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Exact medians per group: the smallest value that at least half of the
+    group's values don't exceed. NULL and NaN are left out.
+
+    Returns ``keys`` and for each measure its median (NULL without values) and
+    ``n_<measure>``, the values behind it. Built for very many groups of which
+    one may hold much of the table: equal values are counted before the
+    shuffle and spread by value, not by group. A first pass adds these counts
+    up by bands of values half a percent wide, so what meets in one task is a
+    group's few thousand bands, then the values of the one band with its
+    median.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("_measure"), c.cast("double").alias("_value")) for name, c in measures.items()])
+    long = df.select(*keys, F.explode(pairs).alias("_p")).select(*keys, "_p.*")
+    present = F.when(~F.isnan("_value"), F.col("_value"))
+    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * 200)
+    counts = long.withColumn("_value", present).groupBy(*keys, "_measure", "_value").agg(F.count("_value").alias("_n"))
+    shared_dir(df.sparkSession)
+    counts = counts.withColumn("_band", band).checkpoint()
+
+    group = [*keys, "_measure"]
+    by_band = Window.partitionBy(*group).orderBy("_band")
+    bands = counts.groupBy(*group, "_band").agg(F.sum("_n").alias("_n"))
+    bands = bands.withColumn("_upto", F.sum("_n").over(by_band)).withColumn("_total", F.sum("_n").over(Window.partitionBy(*group)))
+    # A group without values has one empty band.
+    middle = (2 * F.col("_upto") >= F.col("_total")) & (2 * (F.col("_upto") - F.col("_n")) < F.col("_total"))
+    chosen = bands.where(middle | (F.col("_total") == 0)).select(*group, "_band", (F.col("_upto") - F.col("_n")).alias("_before"), "_total")
+
+    same = F.lit(True)
+    inside, chosen = counts.alias("c"), chosen.alias("b")
+    for c in [*group, "_band"]:
+        same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"b.{c}"))
+    held = inside.join(chosen, same).select("c.*", "_before", "_total")
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*group).orderBy("_value"))
+    reached = held.withColumn("_reached", 2 * upto >= F.col("_total"))
+    columns = []
+    for name in measures:
+        own = F.col("_measure") == name
+        columns += [F.min(F.when(own & F.col("_reached"), F.col("_value"))).alias(name), F.coalesce(F.max(F.when(own, F.col("_total"))), F.lit(0)).alias(f"n_{name}")]
+    return reached.groupBy(*keys).agg(*columns)
+
+
 def exact_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Like :func:`summary_stats` with exact discrete quartiles."""
     aggs = []

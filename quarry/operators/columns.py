@@ -27,7 +27,8 @@ def project_columns(
 
 
 def tag_constant(df: DataFrame, name: str, value) -> DataFrame:
-    """Add a constant column, such as the symbol of a single-symbol file."""
+    """Add a column that is constant, or constant within each file, such as the
+    symbol of a single-symbol download. ``value`` is a constant or a Column."""
     return df.withColumn(name, F.lit(value))
 
 

@@ -93,6 +93,31 @@ def affordability_panel(spark: SparkSession, base_dir: str, base_year: int = BAS
     )
 
 
+def income_price_regression(spark: SparkSession, base_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+    """Per state, the line that income follows as house prices change.
+
+    Both are indexes against the state's base year, so a slope below 1 says
+    that incomes fell behind prices. A state whose prices never changed has no
+    line.
+    """
+    return regress_income(affordability_panel(spark, base_dir, base_year))
+
+
+def regress_income(panel: DataFrame) -> DataFrame:
+    """Least squares of ``II`` on ``HPI89`` per state, in one aggregation."""
+    both = panel.where("II IS NOT NULL AND HPI89 IS NOT NULL")
+    x_varies, y_varies = (F.min(c) < F.max(c) for c in ("HPI89", "II"))
+    xy, xx, yy = (f("II", "HPI89") for f in (F.regr_sxy, F.regr_sxx, F.regr_syy))
+    slope = F.when(x_varies, F.try_divide(xy, xx))
+    fit = both.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"),
+        slope.alias("slope"),
+        (F.avg("II") - slope * F.avg("HPI89")).alias("intercept"),
+        F.when(x_varies & y_varies, F.least(F.lit(1.0), F.try_divide(xy * xy, xx * yy))).alias("r2"),
+    )
+    return fit.select("state", "n", "slope", "intercept", "r2")
+
+
 def affordability_map(spark: SparkSession, base_dir: str, year: int = MAP_YEAR) -> DataFrame:
     """One year's indexes and ratio on every map vertex of its region.
 
@@ -163,6 +188,14 @@ PRICE_INDEX_SQL = "WITH " + _INDEX_CTE + "\nSELECT state, year, HPI, HPI89 FROM
 
 AFFORDABILITY_PANEL_SQL = "WITH " + _INDEX_CTE + "\nSELECT * FROM panel\n"
 
+INCOME_PRICE_REGRESSION_SQL = "WITH " + _INDEX_CTE + """
+SELECT state, count(*) AS n,
+       CASE WHEN min(HPI89) < max(HPI89) THEN regr_slope(II, HPI89) END AS slope,
+       CASE WHEN min(HPI89) < max(HPI89) THEN regr_intercept(II, HPI89) END AS intercept,
+       CASE WHEN min(HPI89) < max(HPI89) AND min(II) < max(II) THEN regr_r2(II, HPI89) END AS r2
+FROM panel WHERE II IS NOT NULL AND HPI89 IS NOT NULL GROUP BY state
+"""
+
 AFFORDABILITY_MAP_SQL = "WITH " + _INDEX_CTE + """
 SELECT v."order", v.long, v.lat, v."group", v.region, p.II, p.HPI89, p.ratio
 FROM map_vertices v LEFT JOIN (SELECT lower(state) AS region, II, HPI89, ratio FROM panel WHERE year = 2019) p

@@ -9,6 +9,10 @@ memory; everything reported is a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,7 @@ from quarry.models.classification import classification_score, predict_classes a
 from quarry.models.classification import tree_classify as fit_tree, tree_summary as tree_row
 from quarry.models.clustering import assigned_distance, cluster_profile, kmeans_assign, kmeans_centers as center_rows
 from quarry.models.clustering import kmeans_elbow as elbow_curve
+from quarry.functions.calendar import date_parts
 from quarry.functions.measures import keyed_uniform
 from quarry.models.features import (
     assemble_features,
@@ -25,19 +30,19 @@ from quarry.models.features import (
     features_as_array,
     index_features,
     index_labels,
+    persisted,
 )
+from quarry.models.moments import Moments, fit_line, moments_by, no_rows, tune
 from quarry.models.regression import (
     glm_coefficient_tests as coefficient_tests,
-    glm_coefficients,
     glm_fit,
     glm_fit_summary as fit_summary,
     glm_residuals as residuals,
-    glm_tune as tune,
-    regression_score as score,
 )
 from quarry.operators.filters import drop_incomplete
 from quarry.operators.joins import join_zones
 from quarry.operators.sampling import random_split, sample_fraction
+from quarry.operators.series import series_change, series_lag
 from quarry.plans.quotes import current_quotes
 from quarry.plans.trips import TRIP_KEY, with_pickup
 from quarry.sources.tables import read_table
@@ -52,9 +57,13 @@ RATE_LABEL = "RateCodeID"
 TRIP_CLUSTER_FEATURES = ["pickup_hour", "pickup_month", "trip_distance", "congestion_surcharge"]
 # Features of the trading-day clustering.
 PRICE_CLUSTER_FEATURES = ["open", "volume", "dividend_amount"]
+# Where a day lies in its month and year.
+CALENDAR_FEATURES = ["day_of_month", "month", "day_of_year"]
 SPLIT_SEED = 12345
 RIDGE = 0.3
 
+logger = logging.getLogger(__name__)
+
 
 def _trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_pickup(read_table(spark, base_dir, "taxi_trips"))
@@ -67,23 +76,19 @@ def fare_table(spark: SparkSession, base_dir: str, keep=("source_file", "tpep_pi
     return assemble_features(_trips(spark, base_dir), FARE_FEATURES, FARE_LABEL, keep=list(keep))
 
 
-def fare_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Keyed 90/10 train/test split of the complete fare rows."""
-    tagged = fare_tagged(spark, base_dir)
-    return tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
-
-
-def fare_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Complete fare rows tagged ``train`` or ``test`` by a keyed draw."""
-    table = assemble_features(_trips(spark, base_dir), FARE_FEATURES, FARE_LABEL, keep=TRIP_KEY)
-    return random_split(table, [0.9, 0.1], SPLIT_SEED, TRIP_KEY, names=["train", "test"]).select(
-        "split", "features", "label"
-    )
+def fare_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete fare rows and the ``part`` each plays: ``fit`` or ``validate``
+    (80/20 of the train split) or ``test``, by keyed draws."""
+    complete = drop_incomplete(_trips(spark, base_dir), [*FARE_FEATURES, FARE_LABEL])
+    tagged = random_split(complete, [0.9, 0.1], SPLIT_SEED, TRIP_KEY, names=["train", "test"])
+    tuning = F.when(keyed_uniform(SPLIT_SEED + 1, TRIP_KEY) < 0.8, "fit").otherwise("validate")
+    return tagged.withColumn("part", F.when(F.col("split") == "test", "test").otherwise(tuning))
 
 
-def _one_row(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """A one-row result computed now, so cached inputs can be released."""
-    return spark.createDataFrame(df.collect(), df.schema)
+def fare_moments(spark: SparkSession, base_dir: str) -> tuple[Moments, Moments, Moments]:
+    """Moments of the fit, validation and test rows of the fare model."""
+    parts = moments_by(fare_parts(spark, base_dir), "part", [*FARE_FEATURES, FARE_LABEL])
+    return tuple(parts.get(part, no_rows(len(FARE_FEATURES) + 1)) for part in ("fit", "validate", "test"))
 
 
 def assemble_trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,19 +98,21 @@ def assemble_trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def glm_ridge_fit(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """Coefficients of the ridge-penalised fare model, intercept last."""
-    with cached(fare_table(spark, base_dir, keep=())) as table:
-        return glm_coefficients(spark, glm_fit(table, reg=reg), FARE_FEATURES)
+    rows = drop_incomplete(_trips(spark, base_dir), [*FARE_FEATURES, FARE_LABEL]).withColumn("part", F.lit(0))
+    line = fit_line(moments_by(rows, "part", [*FARE_FEATURES, FARE_LABEL])[0], reg)
+    terms = [*zip(FARE_FEATURES, map(float, line.weights)), ("intercept", line.intercept)]
+    return spark.createDataFrame(terms, "term string, coefficient double")
 
 
 def glm_coefficient_tests(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """Standard error, t and p of each term of the penalised fare model."""
-    with cached(fare_table(spark, base_dir, keep=())) as table:
+    with persisted(fare_table(spark, base_dir, keep=())) as table:
         return coefficient_tests(spark, glm_fit(table, reg=reg), FARE_FEATURES)
 
 
 def glm_fit_summary(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """Dispersion, deviances, degrees of freedom and AIC of the fare model."""
-    with cached(fare_table(spark, base_dir, keep=())) as table:
+    with persisted(fare_table(spark, base_dir, keep=())) as table:
         return fit_summary(spark, glm_fit(table, reg=reg))
 
 
@@ -119,39 +126,56 @@ def glm_residuals(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> Dat
 def glm_tune(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation RMSE of four (penalty, intercept) settings on the train
     split, the lowest marked chosen."""
-    with cached(fare_tagged(spark, base_dir)) as tagged:
-        return tune(tagged.where(F.col("split") == "train"))[1]
+    fit, validate, _ = fare_moments(spark, base_dir)
+    settings = tune(fit, validate)
+    best = min(settings, key=lambda s: s[2])
+    return spark.createDataFrame(
+        [(*s, s is best) for s in settings],
+        "reg_param double, fit_intercept boolean, validation_rmse double, chosen boolean",
+    )
 
 
 def regression_score(spark: SparkSession, base_dir: str, reg: float = RIDGE) -> DataFrame:
     """The ridge fare model fitted on train and scored on test rows."""
-    with cached(fare_tagged(spark, base_dir)) as tagged:
-        model = glm_fit(tagged.where(F.col("split") == "train"), reg=reg)
-        return _one_row(spark, score(model, tagged.where(F.col("split") == "test")))
+    fit, validate, test = fare_moments(spark, base_dir)
+    line = fit_line(fit + validate, reg)
+    return spark.createDataFrame([(test.n, line.rmse(test), line.correlation(test))], "n_test long, rmse double, r double")
 
 
 def fare_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tune on train, refit the best setting on all train rows, and score
-    on held-out test rows. The split model table is kept cached while the
-    four tuning fits, the refit and the scoring read it."""
-    with cached(fare_tagged(spark, base_dir)) as tagged:
-        train = tagged.where(F.col("split") == "train")
-        tuned, _ = tune(train)
-        best = tuned.bestModel
-        n_train = train.count()
-        scored = score(best, tagged.where(F.col("split") == "test")).select(
-            F.lit(float(best.getRegParam())).alias("reg_param"),
-            F.lit(bool(best.getFitIntercept())).alias("fit_intercept"),
-            F.lit(n_train).cast("long").alias("n_train"),
-            "n_test",
-            "rmse",
-            "r",
-        )
-        return _one_row(spark, scored)
+    on held-out test rows, all from one pass over the trips."""
+    fit, validate, test = fare_moments(spark, base_dir)
+    reg, intercept, _ = min(tune(fit, validate), key=lambda s: s[2])
+    train = fit + validate
+    line = fit_line(train, reg, intercept)
+    return spark.createDataFrame(
+        [(reg, intercept, train.n, test.n, line.rmse(test), line.correlation(test))],
+        "reg_param double, fit_intercept boolean, n_train long, n_test long, rmse double, r double",
+    )
+
+
+def fare_model_by_month(spark: SparkSession, base_dir: str, month: int = 1, reg: float = RIDGE) -> DataFrame:
+    """The fare model of one month's file, scored on every monthly file.
+
+    Tells whether a model fitted early in the year still holds later. Late
+    trips count in their file. Without rows to fit, predictions are NULL.
+    """
+    rows = drop_incomplete(_trips(spark, base_dir), [*FARE_FEATURES, FARE_LABEL])
+    files = moments_by(rows, "source_file", [*FARE_FEATURES, FARE_LABEL])
+    first = next((m for file, m in files.items() if file.endswith(f"yellow_tripdata_2019-{month:02d}.csv")), None)
+    line = first and fit_line(first, reg)
+    scored = [(file, m.n, float(m.mean[-1]), line and line.mean_prediction(m), line and line.rmse(m)) for file, m in files.items()]
+    return spark.createDataFrame(scored, "source_file string, n long, mean_label double, mean_prediction double, rmse double")
 
 
 # ---------------------------------------------------------------- classification
 
+def _one_row(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A one-row result computed now, so cached inputs can be released."""
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
 def rate_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips complete in the rate-code label and predictors, with the
     predictors packed into ``raw_features``."""
@@ -348,6 +372,65 @@ def kmeans_assign_prices(spark: SparkSession, base_dir: str, k: int = 4) -> Data
     return per.join(F.broadcast(coords), "cluster").select("cluster", "size", "cost", "open", "volume", "dividend_amount")
 
 
+# ---------------------------------------------------------------- gains by calendar
+
+def calendar_gain_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each stock gains over 14 rows, predicted from the calendar alone.
+
+    The latest three tenths of all days are test days. A tree learns from
+    changes that ended before the first of them, so no price of a test day, nor
+    one that leads into it, is known to the model. It reads only where a day
+    lies in its month and year: later years are new to it. The accuracy is
+    logged beside the share of the more common outcome
+    (:func:`calendar_gain_accuracy`).
+    """
+    predicted = predict_gains(price_changes(spark, base_dir))
+    for row in gain_accuracy(predicted).collect():
+        logger.warning("%d changes: accuracy %.4f, share of the more common outcome %.4f", *row)
+    return predicted
+
+
+def calendar_gain_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the calendar's predictions beside the common outcome's share."""
+    return gain_accuracy(predict_gains(price_changes(spark, base_dir)))
+
+
+def price_changes(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
+    """Quotes that gained or lost over ``n`` rows, with the day the change ended."""
+    cur = current_quotes(read_table(spark, base_dir, "quotes")).where("open IS NOT NULL")
+    changed = series_lag(series_change(cur, "ticker", "timestamp", "open", n), "ticker", "timestamp", "timestamp", n, name="ended")
+    changed = changed.where(F.col("change").isNotNull() & ~F.isnan("change") & (F.col("change") != 0))
+    parts = {name: part for name, part in date_parts("timestamp").items() if name in CALENDAR_FEATURES}
+    return changed.select("ticker", "timestamp", "ended", (F.col("change") > 0).alias("gained"), *[c.alias(name) for name, c in parts.items()])
+
+
+def predict_gains(changes: DataFrame, test_tenths: int = 3) -> DataFrame:
+    """Predictions for the latest ``test_tenths`` tenths of the days in ``changes``.
+
+    The tree is fitted on one weighted row per day and outcome, since all
+    changes of a day look alike to it.
+    """
+    days = [r[0] for r in changes.select("timestamp").distinct().orderBy("timestamp").collect()]
+    n_test = len(days) * test_tenths // 10
+    first = days[len(days) - n_test] if n_test else dt.date.max
+    known = changes.where(F.col("ended") < first).groupBy("gained", *CALENDAR_FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    rows = VectorAssembler(inputCols=CALENDAR_FEATURES, outputCol="features").transform(known.withColumn("label", F.col("gained").cast("double")))
+    test = changes.where(F.col("timestamp") >= first)
+    outcomes = [r[0] for r in rows.select("gained").distinct().collect()]
+    if len(outcomes) < 2:
+        return test.select("ticker", "timestamp", "gained", F.lit(outcomes == [True]).alias("predicted_gain"))
+    tree = DecisionTreeClassifier(maxDepth=5, minWeightFractionPerNode=0.02, weightCol="weight").fit(rows)
+    scored = tree.transform(VectorAssembler(inputCols=CALENDAR_FEATURES, outputCol="features").transform(test))
+    return scored.select("ticker", "timestamp", "gained", (F.col("prediction") == 1).alias("predicted_gain"))
+
+
+def gain_accuracy(predicted: DataFrame) -> DataFrame:
+    """``n``, ``accuracy`` and ``common_share``; no row without predictions."""
+    gains = F.avg(F.col("gained").cast("double"))
+    right = F.avg((F.col("gained") == F.col("predicted_gain")).cast("double"))
+    return predicted.agg(F.count(F.lit(1)).alias("n"), right.alias("accuracy"), F.greatest(gains, 1 - gains).alias("common_share")).where("n > 0")
+
+
 # ---------------------------------------------------------------- stage chains
 
 def feature_stage_chain(spark: SparkSession, base_dir: str) -> DataFrame:

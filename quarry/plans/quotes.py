@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import date_parts, days_ago
-from quarry.functions.paths import download_day_from_path, path_basename, path_segment, ticker_from_path
+from quarry.functions.parsing import parse_date
+from quarry.functions.paths import download_day_from_path, path_basename, path_segment, source_path, ticker_from_path
 from quarry.operators.aggregates import group_measures
-from quarry.operators.filters import drop_incomplete, filter_low_price, filter_up_days as keep_up_days
+from quarry.operators.columns import rename_columns, tag_constant
+from quarry.operators.filters import complete_condition, drop_incomplete, filter_low_price, filter_up_days as keep_up_days
 from quarry.operators.joins import join_group_stats as attach_group_stats
 from quarry.operators.merge import latest_per_key
 from quarry.operators.series import change_limits, flag_change_anomalies, series_change, split_adjusted
-from quarry.sources.csv import EMPTY_IS_NULL, QUOTE_SCHEMA
+from quarry.sources.csv import EMPTY_IS_NULL, QUOTE_SCHEMA, csv_scan_strings
 from quarry.sources.manifest import symbol_manifest as manifest_rows
 from quarry.sources.sinks import csv_sink
 from quarry.sources.tables import read_table
@@ -147,6 +149,22 @@ def change_limits_per_row(spark: SparkSession, base_dir: str, n: int = 14, k: fl
     return change_limits(series_change(clean, "ticker", "timestamp", "open", n, "forward"), "ticker", "change", k)
 
 
+def anomaly_market_days(spark: SparkSession, base_dir: str, n: int = 14, k: float = 3.0) -> DataFrame:
+    """Per trading day, how many of the measured tickers have an anomaly.
+
+    A high share points to an event of the whole market, a low one to trouble
+    at single companies. Days without anomalies stay, with 0.
+    """
+    limited = change_limits_per_row(spark, base_dir, n, k).where("change IS NOT NULL")
+    # Without spread a ticker has no anomalies, as in the list of anomalies.
+    days = limited.groupBy("timestamp").agg(
+        F.count(F.lit(1)).alias("measured"),
+        F.count_if((F.col("stddev") > 0) & (F.col("change") > F.col("upper"))).alias("above"),
+        F.count_if((F.col("stddev") > 0) & (F.col("change") < F.col("lower"))).alias("below"),
+    )
+    return days.withColumn("share", (F.col("above") + F.col("below")) / F.col("measured"))
+
+
 # ---------------------------------------------------------------- features
 
 def price_features(spark: SparkSession, base_dir: str, as_of: dt.date = FEATURES_AS_OF, n: int = 14) -> DataFrame:
@@ -233,6 +251,83 @@ def quote_up_days_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return _export_and_read_back(spark, kept, "quote-up-days")
 
 
+# ---------------------------------------------------------------- series files
+
+SERIES_COLUMNS = ["symbol", "date", "timestamp", *VALUE_COLUMNS]
+
+
+def export_symbol_series(spark: SparkSession, paths: str, folder: str) -> DataFrame:
+    """Turns single-symbol downloads at ``paths`` into series files.
+
+    A download names its symbol in its file name alone. Each becomes one headed
+    CSV file under the new ``folder`` whose rows carry the symbol and a parsed
+    date, in date order; two downloads of a symbol stay apart. The timestamp
+    stays as downloaded, and text that is no date gives a NULL date. Returns
+    the rows of all series files, read back.
+    """
+    raw = csv_scan_strings(spark, paths).withColumn("download", source_path())
+    series = tag_constant(raw, "symbol", ticker_from_path("download")).withColumn("date", parse_date("timestamp"))
+    ordered = series.select("download", *SERIES_COLUMNS).repartition("download").sortWithinPartitions("download", "date", "timestamp")
+    csv_sink(ordered, folder, header=True, per_group="download", arranged=True)
+    schema = ", ".join(["symbol string", "date date", "timestamp string", *(f"`{f.name}` {f.dataType.simpleString()}" for f in QUOTE_SCHEMA.fields[1:])])
+    return spark.read.schema(schema + ", download string").options(**EMPTY_IS_NULL).csv(folder, header=True).select(*SERIES_COLUMNS)
+
+
+# ---------------------------------------------------------------- file quality
+
+def quote_file_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validates every downloaded quote file before changes are taken from it.
+
+    Repeated rows, days with conflicting rows, incomplete rows and impossible
+    prices distort a change over a number of rows, and so does a missing day: a
+    trading day between a file's first and last on which only other files have
+    rows.
+    """
+    return check_quote_files(_quotes(spark, base_dir))
+
+
+def check_quote_files(quotes: DataFrame) -> DataFrame:
+    """:func:`quote_file_quality_report` for the rows of ``quotes``.
+
+    Trading days are numbered once, so the days a file should have follow from
+    the numbers of its first and last one.
+    """
+    spark, columns = quotes.sparkSession, ["timestamp", *VALUE_COLUMNS]
+    outside = [F.col(c) > F.col("high") for c in ("open", "close")] + [F.col(c) < F.col("low") for c in ("open", "close")]
+    beyond = F.lit(False)
+    # A comparison with NaN, which sorts above all numbers, doesn't count.
+    for comparison, pair in zip([F.col("high") < F.col("low"), *outside], [("high", "low"), ("open", "high"), ("close", "high"), ("open", "low"), ("close", "low")]):
+        beyond = beyond | F.coalesce(comparison & ~F.isnan(pair[0]) & ~F.isnan(pair[1]), F.lit(False))
+    copies = quotes.groupBy("source_file", *columns).agg(F.count(F.lit(1)).alias("n"))
+    flagged = copies.withColumn("incomplete", ~complete_condition(quotes, columns)).withColumn("bad_range", beyond)
+    days = flagged.groupBy("source_file", "timestamp").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("kinds"),
+        F.sum(F.when(F.col("incomplete"), F.col("n")).otherwise(0)).alias("incomplete_rows"),
+        F.sum(F.when(F.col("bad_range"), F.col("n")).otherwise(0)).alias("bad_range_rows"),
+    )
+    files = days.groupBy("source_file").agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("rows") - F.sum("kinds")).alias("repeated_rows"),
+        F.count_if(F.col("kinds") > 1).alias("conflicting_days"),
+        F.sum("incomplete_rows").alias("incomplete_rows"),
+        F.sum("bad_range_rows").alias("bad_range_rows"),
+        F.min("timestamp").alias("first_day"),
+        F.max("timestamp").alias("last_day"),
+        F.count("timestamp").alias("days"),
+    )
+    # One row per day that any file has: a calendar, however many files.
+    calendar = quotes.select("timestamp").where("timestamp IS NOT NULL").distinct().orderBy("timestamp").collect()
+    numbers = spark.createDataFrame([(r[0], i) for i, r in enumerate(calendar)], "day date, number long")
+    for side in ("first", "last"):
+        files = files.join(F.broadcast(rename_columns(numbers, [f"{side}_day", f"{side}_number"])), f"{side}_day", "left")
+    missing = F.coalesce(F.col("last_number") - F.col("first_number") + 1 - F.col("days"), F.lit(0))
+    return files.select(
+        "source_file", "rows", "repeated_rows", "conflicting_days", "incomplete_rows", "bad_range_rows", "first_day", "last_day",
+        missing.alias("missing_days"),
+    )
+
+
 # ---------------------------------------------------------------- statistics
 
 def symbol_open_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -387,6 +482,15 @@ SELECT ticker, "timestamp", open, open_before, open - open_before AS change_befo
 FROM anomalies JOIN earlier USING (ticker, "timestamp")
 """
 
+ANOMALY_MARKET_DAYS_SQL = "WITH anomalies AS (" + PRICE_ANOMALIES_SQL + "), " + _COMPLETE_SQL + r""",
+found AS (
+  SELECT "timestamp", count_if(change > upper) AS above, count_if(change < lower) AS below FROM anomalies GROUP BY ALL),
+days AS (SELECT "timestamp", count(*) AS measured FROM changes WHERE open_later - open IS NOT NULL GROUP BY ALL)
+SELECT "timestamp", measured, coalesce(above, 0) AS above, coalesce(below, 0) AS below,
+       (coalesce(above, 0) + coalesce(below, 0)) / measured AS share
+FROM days LEFT JOIN found USING ("timestamp")
+"""
+
 CHANGE_MEAN_STDDEV_SQL = "WITH " + _COMPLETE_SQL + r"""
 SELECT ticker, count(*) AS n_changes, avg(open_later - open) AS mean,
        stddev_samp(open_later - open) AS stddev,
@@ -450,6 +554,37 @@ QUOTE_UP_DAYS_EXPORT_SQL = "WITH " + _TAGGED_SQL + r"""
 SELECT ticker, "timestamp", open, close, volume FROM tagged WHERE close > open
 """
 
+_DOUBLES = [c for c in VALUE_COLUMNS if c != "volume"]
+
+QUOTE_FILE_QUALITY_REPORT_SQL = f"""
+WITH flagged AS (
+  SELECT source_file, "timestamp", ROW("timestamp", {', '.join(VALUE_COLUMNS)}) AS row_values,
+         {' OR '.join(f'{c} IS NULL' for c in VALUE_COLUMNS)} OR {' OR '.join(f'isnan({c})' for c in _DOUBLES)} AS incomplete,
+         CASE WHEN NOT isnan(high) AND NOT isnan(low) THEN high < low END AS crossed,
+         CASE WHEN NOT isnan(high) AND NOT isnan(open) THEN open > high END AS open_high,
+         CASE WHEN NOT isnan(high) AND NOT isnan(close) THEN close > high END AS close_high,
+         CASE WHEN NOT isnan(low) AND NOT isnan(open) THEN open < low END AS open_low,
+         CASE WHEN NOT isnan(low) AND NOT isnan(close) THEN close < low END AS close_low
+  FROM quotes),
+conflicts AS (
+  SELECT source_file, count(*) AS conflicting_days
+  FROM (SELECT source_file, "timestamp" FROM flagged GROUP BY ALL HAVING count(DISTINCT row_values) > 1) GROUP BY ALL),
+files AS (
+  SELECT source_file, count(*) AS rows, count(*) - count(DISTINCT row_values) AS repeated_rows,
+         count_if(incomplete) AS incomplete_rows,
+         count_if(crossed OR open_high OR close_high OR open_low OR close_low) AS bad_range_rows,
+         min("timestamp") AS first_day, max("timestamp") AS last_day
+  FROM flagged GROUP BY ALL),
+gaps AS (
+  SELECT f.source_file, count(*) AS missing_days
+  FROM files f JOIN (SELECT DISTINCT "timestamp" FROM quotes) d ON d."timestamp" > f.first_day AND d."timestamp" < f.last_day
+  ANTI JOIN quotes q ON q.source_file = f.source_file AND q."timestamp" = d."timestamp"
+  GROUP BY ALL)
+SELECT source_file, rows, repeated_rows, coalesce(conflicting_days, 0) AS conflicting_days, incomplete_rows, bad_range_rows,
+       first_day, last_day, coalesce(missing_days, 0) AS missing_days
+FROM files LEFT JOIN conflicts USING (source_file) LEFT JOIN gaps USING (source_file)
+"""
+
 SYMBOL_OPEN_STATS_SQL = "WITH " + _TAGGED_SQL + r"""
 SELECT ticker, count(*) AS n, min(open) AS min_open, avg(open) AS mean_open, max(open) AS max_open,
        max(close) AS max_close

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.calendar import day_night, time_parts, weekend_flag
 from quarry.functions.parsing import parse_currency as currency, parse_timestamp
 from quarry.functions.paths import file_month_text
-from quarry.operators.aggregates import corr_matrix_pearson, corr_matrix_spearman, corr_pair, exact_summary, summary_stats
+from quarry.operators.aggregates import corr_matrix_pearson, corr_matrix_spearman, corr_pair, exact_summary, grouped_medians, summary_stats
 from quarry.operators.columns import add_row_id
 from quarry.operators.filters import complete_condition, filter_high_fare as keep_high_fare, filter_long_trip as keep_long_trip
 from quarry.operators.joins import broadcast_if_small, join_zones, zone_lookup
@@ -331,6 +331,23 @@ def monthly_trip_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def route_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips and median duration, distance and price of each route.
+
+    A route leads from one pickup zone to one drop-off zone. Medians keep stray
+    records, such as a trip of a hundred miles next door, from showing. Trips
+    count if both times are valid and the drop-off is later.
+    """
+    pickup, dropoff = parse_timestamp("tpep_pickup_datetime"), parse_timestamp("tpep_dropoff_datetime")
+    seconds = F.timestamp_diff("SECOND", pickup, dropoff)
+    timed = _trips(spark, base_dir).withColumn("minutes", seconds / 60)
+    timed = timed.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & (F.col("minutes") > 0))
+    measures = {"median_minutes": F.col("minutes"), "median_distance": F.col("trip_distance"), "median_total": F.col("total_amount")}
+    return grouped_medians(timed, ["PULocationID", "DOLocationID"], measures).select(
+        "PULocationID", "DOLocationID", F.col("n_median_minutes").alias("trips"), *measures
+    )
+
+
 # ---------------------------------------------------------------- file quality
 
 QUALITY_CHECKS = [
@@ -613,6 +630,17 @@ FROM taxi_trips GROUP BY ALL
 
 _ALL_COLS = ", ".join(TRIP_COLUMNS)
 
+ROUTE_TRAVEL_TIMES_SQL = f"""
+WITH timed AS (
+  SELECT *, date_diff('second', {_PICKUP}, {_DROPOFF}) / 60.0 AS minutes FROM taxi_trips
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL)
+SELECT PULocationID, DOLocationID, count(*) AS trips,
+       quantile_disc(CAST(minutes AS DOUBLE), 0.5) AS median_minutes,
+       quantile_disc(trip_distance, 0.5) FILTER (NOT isnan(trip_distance)) AS median_distance,
+       quantile_disc(total_amount, 0.5) FILTER (NOT isnan(total_amount)) AS median_total
+FROM timed WHERE minutes > 0 GROUP BY ALL
+"""
+
 TRIP_FILE_QUALITY_REPORT_SQL = f"""
 WITH ids AS (SELECT DISTINCT TRY_CAST(LocationID AS INTEGER) AS id FROM taxi_zones),
 f AS (

@@ -13,6 +13,7 @@ CASES = [
     (H.income_index, H.INCOME_INDEX_SQL),
     (H.price_index, H.PRICE_INDEX_SQL),
     (H.affordability_panel, H.AFFORDABILITY_PANEL_SQL),
+    (H.income_price_regression, H.INCOME_PRICE_REGRESSION_SQL),
     (H.affordability_map, H.AFFORDABILITY_MAP_SQL),
     (H.house_price_period_filter, H.HOUSE_PRICE_PERIOD_FILTER_SQL),
     (H.state_code_lookup, H.STATE_CODE_LOOKUP_SQL),
@@ -66,3 +67,13 @@ def test_affordability_small_case(spark):
     assert set(rows) == {1989, 2019}
     assert rows[1989]["II"] == 1.0 and rows[1989]["HPI89"] == 1.0 and rows[1989]["ratio"] == 1.0
     assert rows[2019]["II"] == 2.0 and rows[2019]["HPI89"] == 2.5 and rows[2019]["ratio"] == pytest.approx(0.8)
+
+
+def test_income_line_of_constant_and_single_years(spark):
+    rows = [("up", x, 1 + 0.5 * x) for x in (1.0, 2.0, 4.0)] + [("flat prices", 1.1, y) for y in (1.0, 2.0)]
+    rows += [("flat income", x, 1.1) for x in (1.0, 2.0, 2.5)] + [("one", 1.0, 1.0), ("one", None, 2.0), ("none", None, 1.0)]
+    found = {r[0]: tuple(r)[1:] for r in H.regress_income(spark.createDataFrame(rows, "state string, HPI89 double, II double")).collect()}
+    assert found["up"] == pytest.approx((3, 0.5, 1.0, 1.0))
+    assert found["flat prices"] == (2, None, None, None) and found["one"] == (1, None, None, None)
+    assert found["flat income"][:3] == pytest.approx((3, 0.0, 1.1)) and found["flat income"][3] is None
+    assert "none" not in found

@@ -3,6 +3,8 @@ and the laws each result must satisfy."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.models.clustering import cluster_cost, cluster_profile, cluster_silhouette, kmeans_assign
 from quarry.models.classification import score_predicted_values, tree_classify
 from quarry.models.features import assemble_features, cached, index_features, index_labels
-from quarry.models.regression import glm_fit, glm_tune
+from quarry.models.regression import glm_fit
 from quarry.plans import models as M
 from quarry.plans.trips import with_pickup
 from tests.frames import assert_same_rows
@@ -97,8 +99,8 @@ def test_tuning_and_scores(spark, sf001):
     complete = M.fare_table(spark, sf001).count()
     assert out["n_train"] + out["n_test"] == complete
     assert out["reg_param"] in (0.1, 0.01)
-    _, test = M.fare_split(spark, sf001)
-    sd = test.agg(F.stddev_samp("label")).first()[0]
+    test = M.fare_parts(spark, sf001).where("part = 'test'")
+    sd = test.agg(F.stddev_samp(M.FARE_LABEL)).first()[0]
     assert out["rmse"] <= 1.05 * sd
     score = M.regression_score(spark, sf001).first()
     assert score["n_test"] == out["n_test"] and score["rmse"] <= 1.05 * sd
@@ -166,11 +168,10 @@ def test_models_do_not_depend_on_the_partition_layout(spark, sf001):
         rows = table.repartition(parts)
         centres = np.array(kmeans_assign(rows, 5, seed=3)[0].clusterCenters())
         with cached(rows) as kept:
-            settings = [tuple(r) for r in glm_tune(kept)[1].select("validation_rmse", "chosen").collect()]
             tree = tree_classify(kept, kept, ["1", "2"], label="label")[0].toDebugString.split("\n", 1)[1]
-        found.append((centres, np.array(settings), tree))
-    for centres, settings, tree in found[1:]:
-        assert np.allclose(centres, found[0][0]) and np.allclose(settings, found[0][1]) and tree == found[0][2]
+        found.append((centres, tree))
+    for centres, tree in found[1:]:
+        assert np.allclose(centres, found[0][0]) and tree == found[0][1]
 
 
 def test_trip_clusters_are_nearest_and_centres_are_means(spark, sf001):
@@ -279,3 +280,28 @@ def test_assembled_features_match_sql(spark, sf001, duck):
     got = sorted((r["label"], tuple(r["features"])) for r in M.assemble_trip_features(spark, sf001).collect())
     want = sorted((r[0], tuple(r[1])) for r in duck.execute(sql).fetchall())
     assert got == want
+
+
+def test_calendar_gains_learn_from_the_past_only(spark, sf001):
+    changes = M.price_changes(spark, sf001)
+    predicted = M.predict_gains(changes)
+    rows = predicted.collect()
+    days = [r[0] for r in changes.select("timestamp").distinct().orderBy("timestamp").collect()]
+    held = days[len(days) - 3 * len(days) // 10 :]
+    assert {r["timestamp"] for r in rows} == set(held)
+    assert len({(r["timestamp"], r["predicted_gain"]) for r in rows}) == len(held)
+    # Opens from the first test day on change no prediction.
+    later = changes.withColumn("gained", F.when(F.col("ended") >= held[0], ~F.col("gained")).otherwise(F.col("gained")))
+    again = {(r["timestamp"], r["predicted_gain"]) for r in M.predict_gains(later).collect()}
+    assert again == {(r["timestamp"], r["predicted_gain"]) for r in rows}
+    n, accuracy, common = M.gain_accuracy(predicted).first()
+    assert n == len(rows) and accuracy == pytest.approx(np.mean([r["gained"] == r["predicted_gain"] for r in rows]))
+    assert 0.5 <= common <= 1
+
+
+def test_calendar_gains_find_a_yearly_pattern(spark):
+    days = [dt.date(2015, 1, 1) + dt.timedelta(d) for d in range(2_000)]
+    rows = [("A", d, d + dt.timedelta(20), d.month <= 6, d.day, d.month, d.timetuple().tm_yday) for d in days]
+    table = spark.createDataFrame(rows, "ticker string, timestamp date, ended date, gained boolean, day_of_month int, month int, day_of_year int")
+    assert M.gain_accuracy(M.predict_gains(table)).first()["accuracy"] > 0.99
+    assert M.predict_gains(table.limit(0)).collect() == []

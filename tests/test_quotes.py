@@ -14,6 +14,8 @@ from tests.frames import assert_same_rows
 CASES = [
     (Q.price_anomalies, Q.PRICE_ANOMALIES_SQL),
     (Q.anomaly_context, Q.ANOMALY_CONTEXT_SQL),
+    (Q.anomaly_market_days, Q.ANOMALY_MARKET_DAYS_SQL),
+    (Q.quote_file_quality_report, Q.QUOTE_FILE_QUALITY_REPORT_SQL),
     (Q.change_mean_stddev, Q.CHANGE_MEAN_STDDEV_SQL),
     (Q.price_features, Q.PRICE_FEATURES_SQL),
     (Q.series_lag, Q.SERIES_LAG_SQL),
@@ -104,3 +106,48 @@ def test_split_is_not_an_anomaly_once_adjusted(spark):
     adjusted = split_adjusted(df, "ticker", "timestamp")
     assert {r["adjusted_open"] for r in adjusted.collect()} == {50.0}
     assert flag_change_anomalies(adjusted, "ticker", "timestamp", "adjusted_open").count() == 0
+
+
+QUOTE_ROW = "source_file string, timestamp date, open double, high double, low double, close double, adjusted_close double, volume long, dividend_amount double, split_coefficient double"
+
+
+def _quote(file, day, open=2.0, high=3.0, low=1.0, close=2.0, volume=10):
+    return (file, day and dt.date(2020, 1, day), open, high, low, close, close, volume, 0.0, 1.0)
+
+
+def test_quote_file_faults(spark):
+    nan = float("nan")
+    rows = [_quote("a", d) for d in (1, 2, 6)] + [_quote("a", 2), _quote("a", 2, open=2.5), _quote("a", 6, volume=None)]
+    rows += [_quote("b", 3, high=1.5), _quote("b", 3, high=1.5), _quote("b", 4, open=nan, close=0.5), _quote("b", 7, high=nan, low=None)]
+    rows += [_quote("c", 5), _quote("d", None)]
+    found = {r[0]: tuple(r)[1:] for r in Q.check_quote_files(spark.createDataFrame(rows, QUOTE_ROW)).collect()}
+    day = lambda d: dt.date(2020, 1, d)
+    # Trading days are 1 to 7: "a" lacks 3, 4 and 5, "b" lacks 5 and 6.
+    assert found == {
+        "a": (6, 1, 2, 1, 0, day(1), day(6), 3),
+        "b": (4, 1, 0, 2, 3, day(3), day(7), 2),
+        "c": (1, 0, 0, 0, 0, day(5), day(5), 0),
+        "d": (1, 0, 0, 1, 0, None, None, 0),
+    }
+
+
+def test_series_files_carry_symbol_and_date(spark, tmp_path):
+    header = "timestamp,open,high,low,close,adjusted_close,volume,dividend_amount,split_coefficient\n"
+    files = {
+        "2020-06-30/BRK.B": ["2020-01-03,3,3,3,3,3,30,0,1", "2020-01-02,2,2,2,2,2,20,0,1", "2020-01-02,2,2,2,2,2,20,0,1"],
+        "2020-12-31/BRK.B": ["2020-01-02,9,2,2,2,2,20,0,1"],
+        "2020-12-31/a+": ["2020-02-30,,,,,,,,", "soon,1,1,1,1,1,1,1,1"],
+    }
+    for name, lines in files.items():
+        path = tmp_path / "raw" / f"{name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(header + "\n".join(lines) + "\n")
+    found = Q.export_symbol_series(spark, f"{tmp_path}/raw/*/*.csv", f"{tmp_path}/series").collect()
+    assert sorted((r["symbol"], r["timestamp"], r["date"], r["open"]) for r in found if r["date"]) == [
+        ("BRK.B", "2020-01-02", dt.date(2020, 1, 2), 2.0), ("BRK.B", "2020-01-02", dt.date(2020, 1, 2), 2.0),
+        ("BRK.B", "2020-01-02", dt.date(2020, 1, 2), 9.0), ("BRK.B", "2020-01-03", dt.date(2020, 1, 3), 3.0),
+    ]
+    assert sorted((r["symbol"], r["timestamp"], r["open"]) for r in found if not r["date"]) == [("a+", "2020-02-30", None), ("a+", "soon", 1.0)]
+    written = [path.read_text().splitlines() for path in (tmp_path / "series").glob("*/part-*.csv")]
+    assert len(written) == 3 and all(lines[0].startswith("symbol,date,timestamp,open") for lines in written)
+    assert all(lines[1:] == sorted(lines[1:]) for lines in written if "BRK.B" in lines[1])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.aggregates import grouped_medians
 from quarry.operators.columns import add_row_id
 from quarry.plans import trips as T
 from quarry.sources.sinks import csv_sink
@@ -31,6 +33,7 @@ CASES = [
     (T.trip_summary_exact, T.TRIP_SUMMARY_EXACT_SQL),
     (T.zone_hour_demand, T.ZONE_HOUR_DEMAND_SQL),
     (T.monthly_trip_revenue, T.MONTHLY_TRIP_REVENUE_SQL),
+    (T.route_travel_times, T.ROUTE_TRAVEL_TIMES_SQL),
     (T.trip_file_quality_report, T.TRIP_FILE_QUALITY_REPORT_SQL),
     (T.head_rows_ordered, T.HEAD_ROWS_ORDERED_SQL),
     (T.sample_trips, T.SAMPLE_TRIPS_SQL),
@@ -131,3 +134,17 @@ def test_export_refuses_existing_path(spark, tmp_path):
     with pytest.raises(Exception):
         csv_sink(df, path)
     assert sorted(p.name for p in (tmp_path / "out").iterdir() if p.name.startswith("part-")) == files
+
+
+def test_medians_of_many_groups_with_a_hot_one(spark):
+    draw = random.Random(2)
+    rows = [(1 if i % 3 == 0 else draw.randrange(400), draw.choice([None, float("nan"), draw.gauss(0, 1e3), draw.gauss(0, 1), round(draw.random(), 1)])) for i in range(9_000)]
+    rows += [(None, 3.0), (None, -1.0), (-1, None), (-2, float("inf")), (-2, float("-inf")), (-2, 0.0)]
+    found = grouped_medians(spark.createDataFrame(rows, "key int, x double").repartition(5), ["key"], {"middle": F.col("x"), "twice": 2 * F.col("x")})
+    groups = {}
+    for key, x in rows:
+        groups.setdefault(key, []).extend([] if x is None or math.isnan(x) else [x])
+    expected = {k: (sorted(v)[(len(v) - 1) // 2] if v else None, len(v)) for k, v in groups.items()}
+    rows = found.collect()
+    assert {r["key"]: (r["middle"], r["n_middle"]) for r in rows} == expected
+    assert all(r["twice"] == (None if r["middle"] is None else 2 * r["middle"]) for r in rows)
