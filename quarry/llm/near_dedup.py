@@ -20,13 +20,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.stored import stored
 from quarry.llm.tokens import binary_column, text_slices
+from quarry.llm.words import split_words
 from quarry.sources.tables import read_table
 
 WORDS = 5
@@ -35,9 +35,8 @@ WORDS = 5
 LEAST_SHARED = 75
 #: A shingle in more documents than this is frequent.
 RARE = 4
-#: Only shingles with a hash below this share of all hashes are counted; the
-#: others are treated like frequent ones.
-COUNTED = 0.5
+#: Shingles that are counted together in one task, about.
+COUNTED_AT_ONCE = 2_000_000
 #: Size of the bit maps sent to all tasks: 16 MB each, whatever the input. A
 #: bit that is set by chance costs time and never changes a result.
 MAP_BITS = 1 << 27
@@ -48,19 +47,10 @@ CLASSES = 64 * len(SIGNATURE)
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    for blank in "\t\n\x0b\f\r":
-        texts = pc.replace_substring(texts, blank, " ")
-    # Lowers A-Z alone. It garbles slices of arrays, which ``texts`` no longer is.
-    split = pc.split_pattern(pc.ascii_lower(texts), " ")
-    words = split.flatten()
-    full = pc.not_equal(words, "")
-    before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
-    ends = before[np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)]
-    words = words.filter(full).dictionary_encode()
+    counts, words = split_words(texts, lower=True)
     distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
     known = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    hashes = known[words.indices.to_numpy()]
+    hashes, ends = known[words.indices.to_numpy()], np.cumsum(counts)
     # Runs of two, four and five words; each place has a factor of its own.
     two = hashes[:-1] * np.uint64(0xBF58476D1CE4E5B9) + hashes[1:]
     four = two[:-2] * np.uint64(0x94D049BB133111EB) + two[2:]
@@ -69,7 +59,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     runs *= np.uint64(0xD6E8FEB86659FD93)
     runs ^= runs >> np.uint64(32)
     sets = []
-    for n, end in zip(np.diff(ends, prepend=0), ends):
+    for n, end in zip(counts, ends):
         if n >= WORDS:
             own = np.sort(runs[end - n : end - WORDS + 1])
             sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
@@ -134,7 +124,7 @@ def front_keys(shingles: np.ndarray, shared: np.ndarray, frequent: np.ndarray) -
     two differ in ``n // 3`` at most.
     """
     n = len(shingles)
-    rare = (shingles < np.uint64(int(COUNTED * 2**64))) & ~in_map(frequent, shingles)
+    rare = ~in_map(frequent, shingles)
     first = shingles[rare][: n // 4 + 1]
     keys = first[in_map(shared, first)]
     n_rare = int(rare.sum())
@@ -145,13 +135,41 @@ def front_keys(shingles: np.ndarray, shared: np.ndarray, frequent: np.ndarray) -
     return keys
 
 
-def front_index(docs: DataFrame) -> DataFrame:
+def shingle_counts(docs: DataFrame, total: int) -> DataFrame:
+    """``shingle`` and ``count`` of the shingles that occur in several texts.
+
+    ``total`` is the number of all shingles. They are dealt to groups by the
+    last bits of their hashes and only the 32 bits before those are sent, which
+    with the group's number tell them apart well enough: two that are taken for
+    one cost time and never change a result. A batch of texts sends each shingle
+    ``RARE + 1`` times at most, so frequent ones don't fill their group.
+    """
+    bits = min(max(total // COUNTED_AT_ONCE, 1).bit_length() + 3, 30)
+
+    def deal(_, sets: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.concatenate([np.empty(0, np.uint64), *sets])
+        group = every & np.uint64((1 << bits) - 1)
+        order = np.argsort(group << np.uint64(32) | every >> np.uint64(bits) & np.uint64(0xFFFFFFFF))
+        every, group = every[order], group[order]
+        more = np.ones(len(every), bool)
+        more[RARE + 1 :] = every[RARE + 1 :] != every[: -RARE - 1]
+        every, group = every[more], group[more]
+        ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group)) if len(group) else np.empty(0, np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(group[ends - 1].view(np.int64)), binary_column((every >> np.uint64(bits)).astype(np.uint32), ends)], ["part", "shingles"])
+
+    def count(group: pa.Table) -> pa.Table:
+        kinds, times = np.unique(np.frombuffer(b"".join(group.column("shingles").to_pylist()), np.uint32), return_counts=True)
+        several = times > 1
+        whole = kinds[several].astype(np.int64) << bits | group.column("part")[0].as_py()
+        return pa.table({"shingle": whole, "count": times[several].astype(np.int64)})
+
+    return per_set(docs, deal, "part long, shingles binary").groupBy("part").applyInArrow(count, "shingle long, count long")
+
+
+def front_index(docs: DataFrame, total: int) -> DataFrame:
     """``key`` and ``set_id`` for the front of every distinct set."""
     spark = docs.sparkSession
-    top = np.uint64(int(COUNTED * 2**64))
-    count_rows = lambda _, sets: pa.RecordBatch.from_arrays([pa.array(np.concatenate([s[s < top] for s in sets]).view(np.int64))], ["shingle"])
-    counts = per_set(docs, count_rows, "shingle long").groupBy("shingle").count().where("count > 1")
-    counts = stored(counts, "shared-shingles")
+    counts = stored(shingle_counts(docs, total), "shared-shingles")
     shared = spark.sparkContext.broadcast(bit_map(counts.select("shingle")))
     # At most an eighth of the map's bits are for frequent shingles.
     n_counted = counts.agg(F.sum("count")).first()[0] or 0
@@ -215,7 +233,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``label`` of every set that is linked with another one."""
-    index = front_index(docs)
+    index = front_index(docs, sets.agg(F.sum("n_shingles")).first()[0] or 0)
     leaders = index.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").select("key", "a")
     met = index.join(leaders, "key").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct()
     first = stored(may_link(met, sets).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first-pairs")
@@ -233,6 +251,14 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return labels if rest.isEmpty() else components(links.union(linked_pairs(docs, rest)))
 
 
+def grouped_sets(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_id`` and the ``label`` of its group."""
+    sets = stored(described(docs), "shingle-counts")
+    distinct = sets.where("n_shingles > 0").dropDuplicates(["set_id"]).drop("doc_id")
+    labels = set_links(docs, stored(distinct, "distinct-sets")).toDF("set_id", "label")
+    return sets.join(labels, "set_id", "left").select("doc_id", "n_shingles", "set_id", F.coalesce("label", "set_id").alias("label"))
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """The group of near-equal documents that each row of ``docs`` belongs to.
 
@@ -243,19 +269,46 @@ def near_groups(docs: DataFrame) -> DataFrame:
     ``doc_id`` take the least id of their group, if it has one. An empty table
     gives an empty result.
     """
-    sets = stored(described(docs), "shingle-counts")
-    distinct = sets.where("n_shingles > 0").dropDuplicates(["set_id"]).drop("doc_id")
-    labels = set_links(docs, stored(distinct, "distinct-sets")).toDF("set_id", "label")
-    rows = sets.join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label"))
+    rows = grouped_sets(docs)
     least = rows.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("least"))
     own: Column = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return rows.join(least, "label", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
+def with_set_id(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as the struct ``row``, with ``id`` and ``set_id``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pa.array(set_ids(shingle_sets(batch.column("text"))))], ["row", "id", "set_id"])
+
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = docs.select(row, docs["doc_id"].alias("id"), docs["text"])
+    return rows.mapInArrow(read, f"row {rows.schema['row'].dataType.simpleString()}, id {rows.schema['id'].dataType.simpleString()}, set_id long")
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the least ``doc_id`` of every group."""
-    gone = near_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of every group of near-equal documents.
+
+    The row with the least ``doc_id`` stays; a null ``doc_id`` stays only in a
+    group without others. Different texts that share a ``doc_id``, or have none,
+    are told apart by their words. All texts without words stay, as they equal
+    nothing. An empty table gives an empty result.
+    """
+    rows = stored(grouped_sets(docs).where("n_shingles > 0"), "grouped-sets")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "set_id")).alias("first")
+    keep = rows.groupBy("label").agg(first).select("first.doc_id", "first.set_id").withColumn("kept", F.lit(1))
+    marked = rows.alias("r").join(keep.alias("k"), F.expr("r.doc_id <=> k.doc_id AND r.set_id = k.set_id"), "left").select("r.doc_id", "r.set_id", "kept")
+    ids = marked.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n_rows"), F.count("kept").alias("n_kept"))
+    ids = stored(ids.where("n_rows > 1 OR n_kept = 0 OR id IS NULL"), "near-copies")
+    single = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_anti")
+    shared = ids.where("n_rows > 1 OR id IS NULL").select(F.col("id").alias("shared_id"))
+    if shared.isEmpty():
+        return single
+    own = with_set_id(docs.join(shared, docs["doc_id"].eqNullSafe(F.col("shared_id")), "left_semi"))
+    blank = own.where(~F.coalesce(F.col("row.text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    kept = own.join(keep.withColumnRenamed("set_id", "keep_set"), F.expr("id <=> doc_id AND set_id = keep_set"), "left_semi")
+    return single.unionByName(blank.select("row.*")).unionByName(kept.groupBy("id", "set_id").agg(F.any_value("row").alias("row")).select("row.*"))
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,8 +19,12 @@ import pyarrow.compute as pc
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-#: Distinct words a worker remembers before it starts afresh, about 250 MB.
-MAX_WORDS = 1_500_000
+#: Bytes, about, of the words that a worker remembers before it starts afresh.
+MAX_KNOWN = 250_000_000
+#: Longer pieces, such as sentences without blanks, are not remembered.
+MAX_WORD = 64
+#: Characters that are encoded at once; the encodings take far more memory.
+ENCODED_AT_ONCE = 200_000
 #: Text bytes handled at once inside a task (a longer text is handled alone).
 SLICE_BYTES = 8_000_000
 
@@ -45,8 +49,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts with a special token in them are encoded in one piece.
+        special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = re.compile(special or "(?!)")
+        self.not_by_blanks = f"{_WIDE_GAP}|{special}" if special else _WIDE_GAP
         self.known: dict[str, bytes] = {"": b""}
+        self.known_size = 0
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -64,13 +72,21 @@ class Encoder:
         words = [p.rstrip(_MARKS) for p in pieces]
         words = [w if w[-1:].isalnum() else p for w, p in zip(words, pieces)]
         marks = [p[len(w) :] for w, p in zip(words, pieces)]
-        if len(self.known) > MAX_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        if fresh := list({*words, *marks}.difference(known)):
-            encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            known.update(zip(fresh, (array("I", e.ids).tobytes() for e in encoded)))
-        return [known[w] + known[m] if m else known[w] for w, m in zip(words, marks)]
+        if self.known_size > MAX_KNOWN:
+            self.known, self.known_size = {"": b""}, 0
+        known, long = self.known, {"": b""}
+        fresh = list({*words, *marks}.difference(known))
+        ends = np.cumsum([len(w) for w in fresh]) // ENCODED_AT_ONCE
+        for batch in np.split(np.arange(len(fresh)), np.flatnonzero(np.diff(ends)) + 1):
+            batch = [fresh[i] for i in batch]
+            for word, encoded in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                ids = array("I", encoded.ids).tobytes()
+                if len(word) > MAX_WORD:
+                    long[word] = ids
+                else:
+                    known[word] = ids
+                    self.known_size += 150 + len(word) + len(ids)
+        return [(known.get(w) or long[w]) + (known.get(m) or long[m]) if m else known.get(w) or long[w] for w, m in zip(words, marks)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``END_ID``, and id counts.
@@ -84,8 +100,8 @@ class Encoder:
         counts = pc.list_value_length(split).to_numpy().astype(np.int64)
         parts = split.flatten().dictionary_encode()
         first = np.cumsum(counts) - counts
-        wide = np.flatnonzero(pc.match_substring_regex(texts, _WIDE_GAP).to_numpy(zero_copy_only=False))
-        own = [_BEFORE_WORD.split(t) for t in texts.take(pa.array(wide)).to_pylist()]
+        wide = np.flatnonzero(pc.match_substring_regex(texts, self.not_by_blanks).to_numpy(zero_copy_only=False))
+        own = [[t] if self.special.search(t) else _BEFORE_WORD.split(t) for t in texts.take(pa.array(wide)).to_pylist()]
         openings = [o[0] for o in own] + parts.take(pa.array(first)).to_pylist()
         inner = parts.dictionary.to_pylist()
         found = self._pieces([" " + p for p in inner] + openings + [" " + p for o in own for p in o[1:]])

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarry.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality, scoring, secrets, token_files
@@ -59,7 +60,7 @@ def _crc(ids) -> int:
 
 @pytest.fixture(scope="module")
 def ids() -> list[list[int]]:
-    tokenizer = Encoder.of(vocabulary_path()).tokenizer
+    tokenizer = Tokenizer.from_file(vocabulary_path())
     return [e.ids + [0] for e in tokenizer.encode_batch([t or "" for t in _texts()], add_special_tokens=False)]
 
 
@@ -130,6 +131,33 @@ def test_different_texts_stay_where_ids_are_shared_or_missing(spark):
     assert (2, "f") in kept and (4, "c") in kept
 
 
+def test_ids_of_special_tokens_and_long_pieces(monkeypatch):
+    monkeypatch.setattr("quarry.llm.tokens.ENCODED_AT_ONCE", 50)
+    texts = ["x<|endoftext|>y", "a  <|endoftext|> b", "<|endoftext|>.", "漢" * 300 + " 字" * 90, "a" * 80 + "." * 90, " " * 70 + "b", None, "..."]
+    tokenizer, encoder = Tokenizer.from_file(vocabulary_path()), Encoder(vocabulary_path())
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+    for size in (250_000_000, 0):
+        monkeypatch.setattr("quarry.llm.tokens.MAX_KNOWN", size)
+        ids, lengths = encoder.encode(pa.array(texts))
+        assert ids.tolist() == [i for own in expected for i in own] and lengths.tolist() == list(map(len, expected))
+
+
+def test_near_copies_with_shared_and_missing_ids(spark):
+    draw = random.Random(8)
+    text = lambda: " ".join(draw.choices([f"w{i}" for i in range(900)], k=80))
+    near = lambda t: t.rsplit(" ", 1)[0] + " changed"
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(5, a), (2, near(a)), (7, b), (7, c), (7, near(b)), (None, d), (None, near(d)), (None, e), (None, ""), (None, " "), (8, None), (9, near(e)), (9, near(e))]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in rows], "doc_id long, text string, set_id string").repartition(3)
+    found = near_dedup.drop_near_copies(docs)
+    assert found.columns == docs.columns
+    left = [(r["doc_id"], r["text"]) for r in found.collect()]
+    fixed = [(2, near(a)), (7, c), (8, None), (9, near(e)), (None, ""), (None, " ")]
+    assert all(left.count(row) == 1 for row in fixed)
+    assert len(left) == len(fixed) + 2
+    assert sum((7, t) in left for t in (b, near(b))) == 1 and sum((None, t) in left for t in (d, near(d))) == 1
+
+
 def test_near_groups_equal_all_pairs(docs):
     sets = []
     for text in _texts():
