@@ -167,7 +167,12 @@ def shingle_counts(docs: DataFrame, total: int) -> DataFrame:
 
 
 def front_index(docs: DataFrame, total: int) -> DataFrame:
-    """``key`` and ``set_id`` for the front of every distinct set."""
+    """``key``, ``set_id`` and ``own`` for the front of every distinct set.
+
+    ``own`` is true where over a seventh of the set is in no other text. Two
+    such sets never link: with ``i`` shared shingles, each has over ``7 i / 6``,
+    so their union has over ``4 i / 3``.
+    """
     spark = docs.sparkSession
     counts = stored(shingle_counts(docs, total), "shared-shingles")
     shared = spark.sparkContext.broadcast(bit_map(counts.select("shingle")))
@@ -177,10 +182,11 @@ def front_index(docs: DataFrame, total: int) -> DataFrame:
 
     def rows(_, sets: list[np.ndarray]) -> pa.RecordBatch:
         keys = [front_keys(s, shared.value, frequent.value) for s in sets]
-        owners = np.repeat(set_ids(sets), list(map(len, keys)))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners)], ["key", "set_id"])
+        times = list(map(len, keys))
+        own = np.array([7 * int((~in_map(shared.value, s)).sum()) > len(s) for s in sets], bool)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(set_ids(sets), times)), pa.array(np.repeat(own, times))], ["key", "set_id", "own"])
 
-    return stored(per_set(docs, rows, "key long, set_id long").distinct(), "shingle-index")
+    return stored(per_set(docs, rows, "key long, set_id long, own boolean").distinct(), "shingle-index")
 
 
 def may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,13 +246,15 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     links = linked_pairs(docs, first)
     labels = components(links)
 
-    # What is still apart under one key is compared with all others there.
+    # What is still apart under one key is compared with all others there, but
+    # for sets with much of their own among themselves.
     shared = index.join(leaders.select("key"), "key").join(labels.toDF("set_id", "label"), "set_id", "left")
-    shared = stored(shared.select("key", "set_id", F.coalesce("label", "set_id").alias("label")), "shared-keys")
+    shared = stored(shared.select("key", "set_id", "own", F.coalesce("label", "set_id").alias("label")), "shared-keys")
     sizes = shared.groupBy("key", "label").count()
     main = sizes.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n")).where("n > 1")
-    apart = shared.join(main, "key").where("label != main").select("key", F.col("set_id").alias("x"), F.col("label").alias("lx"))
-    pairs = apart.join(shared, "key").where("lx != label").select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
+    apart = shared.join(main, "key").where("label != main").select("key", F.col("set_id").alias("x"), F.col("label").alias("lx"), F.col("own").alias("ox"))
+    met = apart.where("NOT ox").join(shared, "key").unionByName(apart.where("ox").join(shared.where("NOT own"), "key"))
+    pairs = met.where("lx != label").select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
     rest = stored(may_link(pairs.join(first, ["a", "b"], "left_anti"), sets), "other-pairs")
     return labels if rest.isEmpty() else components(links.union(linked_pairs(docs, rest)))
 
