@@ -80,6 +80,8 @@ def per_set(docs: DataFrame, rows: Callable[[pa.RecordBatch, list[np.ndarray]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             yield rows(batch, shingle_sets(batch.column("text")))
+            # Freed memory would otherwise stay with a worker that later steps reuse.
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 

@@ -26,7 +26,7 @@ MAX_WORD = 64
 #: Characters that are encoded at once; the encodings take far more memory.
 ENCODED_AT_ONCE = 200_000
 #: Text bytes handled at once inside a task (a longer text is handled alone).
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 #: A space with more white space behind it, or none: not always a boundary.
