@@ -102,6 +102,8 @@ class Encoder:
         first = np.cumsum(counts) - counts
         wide = np.flatnonzero(pc.match_substring_regex(texts, self.not_by_blanks).to_numpy(zero_copy_only=False))
         own = [[t] if self.special.search(t) else _BEFORE_WORD.split(t) for t in texts.take(pa.array(wide)).to_pylist()]
+        # Looking for special tokens costs time, so it is left out where there are none.
+        self.tokenizer.encode_special_tokens = not any(len(o) == 1 and self.special.search(o[0]) for o in own)
         openings = [o[0] for o in own] + parts.take(pa.array(first)).to_pylist()
         inner = parts.dictionary.to_pylist()
         found = self._pieces([" " + p for p in inner] + openings + [" " + p for o in own for p in o[1:]])
