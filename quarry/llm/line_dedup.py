@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from quarry.llm.stored import stored
 from quarry.sources.tables import read_table
 
-#: Shorter lines must be equal to count as repeated.
-LEAST_CHARS = 20
+#: Rows of 64 bits each in the filter of wanted lines, and so its greatest size.
+FILTER_ROWS = 1 << 20
+#: A line that makes up more than one in so many lines is common.
+COMMON_SHARE = 1000
 #: Longest stretch whose variants are written out.
 STRETCH = 64
 
@@ -45,6 +47,18 @@ def with_partner(rows: DataFrame, key: str, owner: str) -> DataFrame:
     return rows.join(shared, key, "left_semi")
 
 
+def likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``hash`` is in ``wanted``, and a few others.
+
+    A bit map of fixed size, sent to every executor, spares a shuffle most of
+    the rows that it would only drop.
+    """
+    slot, bit = F.pmod("hash", F.lit(FILTER_ROWS)).alias("slot"), F.pmod(F.shiftright("hash", 32), F.lit(64)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = wanted.groupBy(slot).agg(F.bit_or(mark).alias("bits"))
+    return rows.withColumn("slot", slot).join(F.broadcast(bits), "slot").where(F.getbit("bits", bit) == 1).drop("slot", "bits")
+
+
 def narrowed(rows: DataFrame, block: int) -> DataFrame:
     """Cuts equal text off both ends of ``rest``, in blocks.
 
@@ -102,31 +116,40 @@ def one_edit_groups(lines: DataFrame) -> DataFrame:
     return same_place.union(other_side).groupBy("hash").agg(F.min("least").alias("near_first"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """Lines that an earlier line repeats, up to one edited character.
 
+    Lines of fewer than ``least_chars`` characters must be equal: an edit
+    makes another word of a short line.
+
     Returns ``doc_id``, ``line_no``, ``keep_doc_id``, ``keep_line_no`` (the
     earliest line equal to it or one edit away, by document and line number)
     and ``edits`` (0 or 1). Lines without a word never count. Null texts have
     no lines; repeated rows of a document share places, so the document does
-    not repeat itself. Lines of a null ``doc_id`` come first.
+    not repeat itself. Lines of a null ``doc_id`` come first. An empty table
+    gives an empty result.
     """
     lines = text_lines(docs).select(F.struct("doc_id", "line_no").alias("place"), F.xxhash64("line").alias("hash"), "line")
     places = stored(lines.select("place", "hash"), "line-places")
-    first = stored(places.groupBy("hash").agg(F.min("place").alias("first")), "first-lines")
+    first = stored(places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")), "first-lines")
 
-    long = lines.where(F.length("line") >= LEAST_CHARS)
+    long = lines.where(F.length("line") >= least_chars)
     half = long.select("hash", F.explode(halves(F.col("line"))).alias("half"))
     near = stored(with_partner(half.distinct(), "half", "hash").select("hash").distinct(), "near-lines")
-    texts = long.join(near, "hash", "left_semi").join(first, "hash").where("place = first").select("hash", "first", "line")
+    texts = likely(long, near).join(near, "hash", "left_semi").join(first, "hash").where("place = first").select("hash", "first", "line")
     texts = stored(texts.dropDuplicates(["hash"]), "line-texts")
     groups = one_edit_groups(texts)
 
     # The edit distance of each line and the one it would give way to is checked.
     found = groups.join(texts, "hash").where("near_first < first").join(texts.select(F.col("first").alias("near_first"), F.col("line").alias("other")), "near_first")
-    checked = found.where(F.levenshtein("line", "other", 1) == 1).select("hash", "near_first")
-    keep = first.join(checked, "hash", "left").select("hash", F.coalesce("near_first", "first").alias("keep"), F.col("near_first").isNotNull().cast("int").alias("edits"))
-    return places.join(keep, "hash").where("keep < place").select(
+    checked = stored(found.where(F.levenshtein("line", "other", 1) == 1).select("hash", "near_first"), "line-edits")
+    keep = first.join(checked, "hash", "left").where("n > 1 OR near_first IS NOT NULL")
+    keep = keep.select("hash", "n", F.coalesce("near_first", "first").alias("keep"), F.col("near_first").isNotNull().cast("int").alias("edits"))
+    # Common lines are few, so they go to their copies; others meet by hash.
+    often = F.col("n") * COMMON_SHARE > places.count()
+    common, rare = F.broadcast(keep.where(often)), keep.where(~often)
+    found = places.join(common, "hash").unionByName(places.join(common, "hash", "left_anti").join(rare, "hash"))
+    return found.where("keep < place").select(
         "place.*", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), "edits"
     )
 
