@@ -136,7 +136,9 @@ def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     long = lines.where(F.length("line") >= least_chars)
     half = long.select("hash", F.explode(halves(F.col("line"))).alias("half"))
     near = stored(with_partner(half.distinct(), "half", "hash").select("hash").distinct(), "near-lines")
-    texts = likely(long, near).join(near, "hash", "left_semi").join(first, "hash").where("place = first").select("hash", "first", "line")
+    # A semi join of the lines themselves would be moved ahead of the filter.
+    wanted = first.join(near, "hash", "left_semi")
+    texts = likely(long, near).join(wanted, "hash").where("place = first").select("hash", "first", "line")
     texts = stored(texts.dropDuplicates(["hash"]), "line-texts")
     groups = one_edit_groups(texts)
 
