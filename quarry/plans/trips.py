@@ -10,7 +10,7 @@ before shuffling and the lookup is broadcast after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import day_night, time_parts, weekend_flag
@@ -348,6 +348,27 @@ def route_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def zone_cab_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cabs that left and came to each zone in each hour, and the day's balance.
+
+    ``balance`` is what came less what left since midnight: above 0, cabs pile
+    up; below 0, the zone runs short. Repeated records count as one trip.
+    """
+    pickup, dropoff = parse_timestamp("tpep_pickup_datetime"), parse_timestamp("tpep_dropoff_datetime")
+    trips = _trips(spark, base_dir).where(
+        F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull() & pickup.isNotNull() & dropoff.isNotNull()
+    )
+
+    def move(zone: str, time, left: int):
+        hour = time - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.second(time))
+        return F.struct(F.col(zone).alias("zone"), hour.alias("hour"), F.lit(left).alias("left"))
+
+    moves = trips.distinct().select(F.inline(F.array(move("PULocationID", pickup, 1), move("DOLocationID", dropoff, 0))))
+    hours = moves.groupBy("zone", "hour").agg(F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals"))
+    since_midnight = Window.partitionBy("zone", F.to_date("hour")).orderBy("hour")
+    return hours.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(since_midnight))
+
+
 # ---------------------------------------------------------------- file quality
 
 QUALITY_CHECKS = [
@@ -641,6 +662,19 @@ SELECT PULocationID, DOLocationID, count(*) AS trips,
 FROM timed WHERE minutes > 0 GROUP BY ALL
 """
 
+ZONE_CAB_BALANCE_SQL = f"""
+WITH trips AS (
+  SELECT DISTINCT {_ALL_COLS}, {_PICKUP} AS pickup, {_DROPOFF} AS dropoff FROM taxi_trips
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND pickup IS NOT NULL AND dropoff IS NOT NULL),
+moves AS (
+  SELECT PULocationID AS zone, date_trunc('hour', pickup) AS hour, 1 AS departed FROM trips
+  UNION ALL SELECT DOLocationID, date_trunc('hour', dropoff), 0 FROM trips),
+hours AS (SELECT zone, hour, sum(departed) AS departures, sum(1 - departed) AS arrivals FROM moves GROUP BY ALL)
+SELECT zone, hour, CAST(departures AS BIGINT) AS departures, CAST(arrivals AS BIGINT) AS arrivals,
+       CAST(sum(arrivals - departures) OVER (PARTITION BY zone, date_trunc('day', hour) ORDER BY hour) AS BIGINT) AS balance
+FROM hours
+"""
+
 TRIP_FILE_QUALITY_REPORT_SQL = f"""
 WITH ids AS (SELECT DISTINCT TRY_CAST(LocationID AS INTEGER) AS id FROM taxi_zones),
 f AS (
