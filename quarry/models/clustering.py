@@ -135,23 +135,22 @@ def kmeans_elbow(
 ) -> DataFrame:
     """Cost on ``score_rows`` of a k-means fitted on ``fit_rows``, per k.
 
-    The fits share the cached fit sample and run ``parallelism`` at a time;
-    all costs are then computed in a single pass over the score rows.
+    The fits share a cached table of the sample's different vectors and their
+    counts, in a layout that the rows alone decide, so the same rows give the
+    same costs. They run ``parallelism`` at a time; all costs are then computed
+    in a single pass over the score rows.
     """
-    fit_rows = fit_rows.persist()
 
     def fit(k: int) -> list[list[float]]:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features).fit(fit_rows)
-        return [list(map(float, c)) for c in model.clusterCenters()]
+        km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, weightCol="weight")
+        return [list(map(float, c)) for c in km.fit(vectors).clusterCenters()]
 
-    try:
-        n_fit = fit_rows.count()
+    with cached(fit_rows.groupBy(features).agg(F.count("*").cast("double").alias("weight"))) as vectors:
+        n_fit = int(vectors.agg(F.sum("weight")).first()[0] or 0)
         # The fits are independent: submitting them from a few threads lets
         # Spark run their small jobs side by side instead of one at a time.
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             centers = dict(zip(ks, pool.map(fit, ks)))
-    finally:
-        fit_rows.unpersist()
     one = score_rows.agg(
         F.count(F.lit(1)).alias("n_score"),
         *[F.sum(nearest_distance(cols, centers[k])).alias(f"cost_{k}") for k in ks],

@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from quarry.models.clustering import kmeans_elbow as elbow_curve
 from quarry.models.clustering import cluster_cost, cluster_profile, cluster_silhouette, kmeans_assign
 from quarry.models.classification import score_predicted_values, tree_classify
 from quarry.models.features import assemble_features, cached, index_features, index_labels
@@ -252,6 +253,14 @@ def test_elbow_laws(spark, sf001):
     assert all(r["cost"] >= 0 and r["n_fit"] > 0 and r["n_score"] > 0 for r in rows)
 
 
+def test_elbow_costs_do_not_depend_on_the_layout(spark):
+    rows = spark.range(3000).selectExpr("double(id * 7919 % 613) AS a", "double(id * id % 101) AS b")
+    table = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    curves = [elbow_curve(table.repartition(n), table, ["a", "b"], ks=(3, 8)).orderBy("k").collect() for n in (1, 5)]
+    assert [r["n_fit"] for r in curves[0]] == [3000, 3000]
+    assert [r["cost"] for r in curves[0]] == pytest.approx([r["cost"] for r in curves[1]], rel=1e-9)
+
+
 def test_price_clusters_laws(spark, sf001):
     per = M.kmeans_assign_prices(spark, sf001).collect()
     rows = M.price_clusters(spark, sf001)
