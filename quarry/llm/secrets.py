@@ -35,6 +35,8 @@ ROLES = {"assign": "secret", "access": "who", "hex": "secret", "account": "who",
 #: Roles that must be near a weak kind.
 NEEDS = {"account": ["secret"], "key": ["who"], "endpoint": ["who", "secret"]}
 KINDS = [*STRONG, *WEAK]
+#: Matches whose places are added up together.
+RUN = 256
 
 
 def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -50,15 +52,26 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
     parts = F.zip_with(parts, F.slice(between, F.lit(1), F.size(matches)), lambda p, b: F.struct(F.length(b).alias("gap"), p["length"].alias("length"), p["tested"].alias("tested")))
     span = lambda start, end: F.struct(start.cast("int").alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.cast("int").alias("end"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    found = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), none.alias("out")),
+    begin = F.struct(F.lit(0).alias("at"), none.alias("out"))
+    # Each step copies the list so far, so long lists are built run by run.
+    cut = lambda p: F.transform(F.sequence(F.lit(0), F.floor(F.size(p) / RUN).cast("int")), lambda i: F.slice(p, i * RUN + 1, F.lit(RUN)))
+    runs = F.transform(F.flatten(F.transform(F.array(parts), cut)), lambda run: F.aggregate(
+        run,
+        begin,
         lambda a, p: F.struct(
             (a["at"] + p["gap"] + p["length"]).alias("at"),
             F.when(p["tested"] >= least, F.concat(a["out"], F.array(span(a["at"] + p["gap"], a["at"] + p["gap"] + p["length"])))).otherwise(a["out"]).alias("out"),
         ),
+    ))
+    found = F.flatten(F.aggregate(
+        runs,
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,kind:int,end:int>>>").alias("out")),
+        lambda a, run: F.struct(
+            (a["at"] + run["at"]).alias("at"),
+            F.concat(a["out"], F.array(F.transform(run["out"], lambda s: span(a["at"] + s["start"], a["at"] + s["end"])))).alias("out"),
+        ),
         lambda a: a["out"],
-    )
+    ))
     return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(none)
 
 

@@ -241,6 +241,15 @@ def test_labels_of_neighbouring_strata_are_joined(spark, caplog):
     assert quality.joined_strata([800, 10, 10, 900], 795) == [0, 1, 1, 1]
 
 
+def test_places_of_very_many_secrets(spark):
+    # Made-up tokens; every third is too short to count.
+    texts = ["".join(f"é token={'a1' * (1 + i % 3)}x9 " for i in range(n)) for n in (255, 256, 512, 1000)]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        expected = [m.span() for m in re.finditer(r"token=([a-z0-9]+)", texts[row["doc_id"]]) if len(m[1]) >= 6]
+        assert [(s["start"], s["end"]) for s in row["strong"]] == expected
+
+
 def test_secret_parts_need_their_complement(spark):
     # Made-up credentials.
     key = "AbCdEfGhIj0123456789AbCdEfGhIj0123456789"
