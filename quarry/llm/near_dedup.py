@@ -2,16 +2,18 @@
 
 A document is the set of its runs of five words. Two linked sets share most of
 their shingles, so they must also share one near the front of any common order,
-and only the front has to be indexed. The order here puts rare shingles first.
-A rare shingle that a second document has is indexed by itself. Where a
-document has too few rare ones, its front is extended and neighbouring pairs
-of frequent shingles are indexed instead: with at most a quarter of the union
-unshared, two shared shingles stand side by side within the extended front.
+and only the front has to be indexed. The order here puts shingles first that
+no other document has, which need no index, and rare ones next. A rare shingle
+is indexed by itself. Where a document has too few rare ones, its front is
+extended and neighbouring pairs of frequent shingles are indexed instead: with
+at most a quarter of the union unshared, two shared shingles stand side by side
+within the extended front.
 
 Documents that meet in the index are compared by exact bounds first and by
 their whole sets last. Groups of near copies are not paired among themselves:
-each member is compared with the group's first, and only members that this
-leaves apart are compared with the others.
+each member is compared with the one that has the least of its own, which is
+the closest to what they were all copied from. Only members that this leaves
+apart are held against the others, and only pairs within the bounds come out.
 """
 
 from __future__ import annotations
@@ -120,18 +122,17 @@ def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def front_keys(shingles: np.ndarray, shared: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index keys of one set; ``shared`` and ``frequent`` are bit maps.
+    """Index keys of one set; ``shared`` and ``frequent`` are its shingles in
+    several texts and in many.
 
     With ``n`` shingles, a linked set lacks ``n // 4`` of them at most, and the
     two differ in ``n // 3`` at most.
     """
     n = len(shingles)
-    rare = ~in_map(frequent, shingles)
-    first = shingles[rare][: n // 4 + 1]
-    keys = first[in_map(shared, first)]
-    n_rare = int(rare.sum())
+    n_rare, n_own = n - int(frequent.sum()), n - int(shared.sum())
+    keys = shingles[shared & ~frequent][: max(n // 4 + 1 - n_own, 0)]
     if n_rare <= n // 4:
-        rest = shingles[~rare][: 2 * (n // 3 - n_rare) + 2]
+        rest = shingles[frequent][: 2 * (n // 3 - n_rare) + 2]
         pairs = (rest[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (rest[1:] >> np.uint64(1))
         keys = np.concatenate([keys, pairs])
     return keys
@@ -169,12 +170,8 @@ def shingle_counts(docs: DataFrame, total: int) -> DataFrame:
 
 
 def front_index(docs: DataFrame, total: int) -> DataFrame:
-    """``key``, ``set_id`` and ``own`` for the front of every distinct set.
-
-    ``own`` is true where over a seventh of the set is in no other text. Two
-    such sets never link: with ``i`` shared shingles, each has over ``7 i / 6``,
-    so their union has over ``4 i / 3``.
-    """
+    """``key`` and ``set_id`` for the front of every distinct set, with its
+    ``size`` and ``n_shared``, how many of its shingles other texts have too."""
     spark = docs.sparkSession
     counts = stored(shingle_counts(docs, total), "shared-shingles")
     shared = spark.sparkContext.broadcast(bit_map(counts.select("shingle")))
@@ -183,23 +180,33 @@ def front_index(docs: DataFrame, total: int) -> DataFrame:
     frequent = spark.sparkContext.broadcast(bit_map(counts.where(F.col("count") > max(RARE, 8 * n_counted // MAP_BITS)).select("shingle")))
 
     def rows(_, sets: list[np.ndarray]) -> pa.RecordBatch:
-        keys = [front_keys(s, shared.value, frequent.value) for s in sets]
-        times = list(map(len, keys))
-        own = np.array([7 * int((~in_map(shared.value, s)).sum()) > len(s) for s in sets], bool)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(set_ids(sets), times)), pa.array(np.repeat(own, times))], ["key", "set_id", "own"])
+        known = [in_map(shared.value, s) for s in sets]
+        keys = [front_keys(s, k, in_map(frequent.value, s)) for s, k in zip(sets, known)]
+        of_set = [set_ids(sets), np.array(list(map(len, sets)), np.int32), np.array([k.sum() for k in known], np.int32)]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *[pa.array(np.repeat(x, list(map(len, keys)))) for x in of_set]], ["key", "set_id", "size", "n_shared"])
+
+    return stored(per_set(docs, rows, "key long, set_id long, size int, n_shared int").distinct(), "shingle-index")
+
 
-    return stored(per_set(docs, rows, "key long, set_id long, own boolean").distinct(), "shingle-index")
+def sizes_allow(size: Column, n_shared: Column, other_size: Column) -> Column:
+    """Whether a set has enough shared shingles to link with one of ``other_size``.
+
+    Linked sets share at least three sevenths of their summed sizes.
+    """
+    return (100 + LEAST_SHARED) * n_shared >= LEAST_SHARED * (size + other_size)
 
 
-def may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that sizes and signatures do not rule out."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n{name}"), *[F.col(s).alias(f"{s}{name}") for s in SIGNATURE])
-    joined = pairs.join(side("b"), "b").join(side("a"), "a")
-    differ = sum((F.bit_count(F.col(f"{s}a").bitwiseXOR(F.col(f"{s}b"))) for s in SIGNATURE), F.lit(0))
-    differ = F.greatest(differ, F.abs(F.col("na") - F.col("nb")))
+def signatures_allow(a: str, b: str) -> Column:
+    """Whether the sizes and signatures in the structs ``a`` and ``b`` allow a link."""
+    differ = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SIGNATURE), F.lit(0))
+    na, nb = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     # With d shingles unshared of na + nb, the union holds (na + nb + d) / 2.
-    possible = 100 * (F.col("na") + F.col("nb") - differ) >= LEAST_SHARED * (F.col("na") + F.col("nb") + differ)
-    return joined.where(possible).select("a", "b")
+    return (100 + LEAST_SHARED) * F.greatest(differ, F.abs(na - nb)) <= (100 - LEAST_SHARED) * (na + nb)
+
+
+def signed(sets: DataFrame, name: str) -> DataFrame:
+    """The ids of ``sets`` as ``name``, with sizes and signatures as a struct."""
+    return sets.select(F.col("set_id").alias(name), F.struct("n_shingles", *SIGNATURE).alias(f"{name}_set"))
 
 
 def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -214,7 +221,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(ids[use]), binary_column(data, np.cumsum(list(map(len, chosen)), dtype=np.int64))], ["set_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "sa"):
             a, b = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("sa", "sb"))
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], np.int64)
             union = np.array([len(x) + len(y) for x, y in zip(a, b)], np.int64) - common
@@ -242,22 +249,29 @@ def components(links: DataFrame) -> DataFrame:
 def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``label`` of every set that is linked with another one."""
     index = front_index(docs, sets.agg(F.sum("n_shingles")).first()[0] or 0)
-    leaders = index.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").select("key", "a")
-    met = index.join(leaders, "key").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct()
-    first = stored(may_link(met, sets).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first-pairs")
+    per_key = index.groupBy("key").agg(
+        F.min(F.struct((1 - F.col("n_shared") / F.col("size")).alias("own"), "set_id", "size", "n_shared")).alias("lead"), F.min("size").alias("least"), F.count("*").alias("n")
+    )
+    # Who could link with the smallest set under a key, if with any there.
+    shared = index.join(per_key.where("n > 1"), "key").where(sizes_allow(F.col("size"), F.col("n_shared"), F.col("least")))
+    shared = stored(shared.drop("least", "n"), "shared-keys")
+    met = shared.where("set_id != lead.set_id").where(sizes_allow(F.col("size"), F.least("n_shared", "lead.n_shared"), F.col("lead.size")))
+    met = met.select(F.least("set_id", "lead.set_id").alias("a"), F.greatest("set_id", "lead.set_id").alias("b")).distinct()
+    first = met.join(signed(sets, "b"), "b").join(signed(sets, "a"), "a").where(signatures_allow("a_set", "b_set"))
+    first = stored(first.select("a", "b"), "first-pairs")
     links = linked_pairs(docs, first)
     labels = components(links)
 
-    # What is still apart under one key is compared with all others there, but
-    # for sets with much of their own among themselves.
-    shared = index.join(leaders.select("key"), "key").join(labels.toDF("set_id", "label"), "set_id", "left")
-    shared = stored(shared.select("key", "set_id", "own", F.coalesce("label", "set_id").alias("label")), "shared-keys")
-    sizes = shared.groupBy("key", "label").count()
-    main = sizes.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n")).where("n > 1")
-    apart = shared.join(main, "key").where("label != main").select("key", F.col("set_id").alias("x"), F.col("label").alias("lx"), F.col("own").alias("ox"))
-    met = apart.where("NOT ox").join(shared, "key").unionByName(apart.where("ox").join(shared.where("NOT own"), "key"))
-    pairs = met.where("lx != label").select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
-    rest = stored(may_link(pairs.join(first, ["a", "b"], "left_anti"), sets), "other-pairs")
+    # What is still apart under one key is held against all others there.
+    labelled = shared.drop("lead").join(labels.toDF("set_id", "label"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    sizes = labelled.groupBy("key", "label").count()
+    main = sizes.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = stored(labelled.join(main, "key").join(signed(sets, "set_id"), "set_id"), "apart-keys")
+    x, y = members.where("label != main").alias("x"), members.alias("y")
+    near = sizes_allow(F.col("x.size"), F.least("x.n_shared", "y.n_shared"), F.col("y.size")) & signatures_allow("x.set_id_set", "y.set_id_set")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & near)
+    pairs = pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    rest = stored(pairs.join(first, ["a", "b"], "left_anti"), "other-pairs")
     return labels if rest.isEmpty() else components(links.union(linked_pairs(docs, rest)))
 
 

@@ -172,6 +172,14 @@ def test_near_groups_equal_all_pairs(docs):
     assert found == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_sets_with_much_of_their_own_are_not_indexed():
+    shingles, none = np.arange(40, dtype=np.uint64), np.zeros(40, bool)
+    shared = np.arange(40) >= 10
+    assert near_dedup.front_keys(shingles, shared, none).tolist() == [10]
+    shared[10] = False
+    assert len(near_dedup.front_keys(shingles, shared, none)) == 0
+
+
 def test_repeated_lines_equal_all_pairs(spark):
     # Made-up lines of critical lengths with single edits.
     draw, rows = random.Random(5), []
