@@ -41,6 +41,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 ["doc_id", "part", "part_start", "doc_tokens", "ids"],
             )
             start += int(ends[-1])
+            # Freed memory would otherwise stay with the worker, beside the words that it remembers.
+            pa.default_memory_pool().release_unused()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(

@@ -219,6 +219,13 @@ def test_text_measures(docs):
         assert (m["n_symbols"], m["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
 
 
+def test_good_documents_measure_each_text_once(docs, monkeypatch):
+    calls, measures = [], quality.text_measures
+    monkeypatch.setattr(quality, "text_measures", lambda text: calls.append(text) or measures(text))
+    good = quality.good_documents(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert good.columns == docs.columns and len(calls) == 1
+
+
 def test_binomial_tail_is_exact(spark):
     df = spark.createDataFrame([(k, n) for n in (10, 900, 5000) for k in (0, 1, 5, 8, 30)], "k long, n long")
     for k, n, chance in df.select("k", "n", quality.binomial_tail(F.col("k"), F.col("n"), 0.01)).collect():
