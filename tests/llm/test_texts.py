@@ -142,6 +142,17 @@ def test_ids_of_special_tokens_and_long_pieces(monkeypatch):
         assert ids.tolist() == [i for own in expected for i in own] and lengths.tolist() == list(map(len, expected))
 
 
+def test_encoder_memory_is_bounded_and_keeps_words_in_use(monkeypatch):
+    monkeypatch.setattr("quarry.llm.tokens.MAX_KNOWN", 40_000)
+    encoder = Encoder(vocabulary_path())
+    for part in range(20):
+        texts = [f"often w{part}x{i}" for i in range(60)]
+        ids, _ = encoder.encode(pa.array(texts))
+        whole = [e.ids + [0] for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert ids.tolist() == list(itertools.chain(*whole))
+        assert "often" in encoder.known and len(encoder.known) + len(encoder.older) < 600
+
+
 def test_near_copies_with_shared_and_missing_ids(spark):
     draw = random.Random(8)
     text = lambda: " ".join(draw.choices([f"w{i}" for i in range(900)], k=80))
